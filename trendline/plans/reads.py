@@ -127,3 +127,24 @@ def integrity_report(spark, folder):
     return integrity.integrity_report(read_market(spark, folder), read_ticks(spark, folder),
                                       read_scores(spark, folder))
 
+
+
+REPLAY_START = "2024-12-21 06:00:00"
+REPLAY_END = "2024-12-31 00:00:00"
+REPLAY_STEP_HOURS = 6
+
+
+def score_replay(spark, folder, start=REPLAY_START, end=REPLAY_END, step_hours=REPLAY_STEP_HOURS):
+    """Score history that runs every step_hours from start to end would have produced."""
+    from trendline.functions.timeutil import run_times
+    from trendline.operators import replay
+    return replay.score_replay(read_market(spark, folder), read_ticks(spark, folder),
+                               run_times(start, end, step_hours))
+
+
+def replayed_category_momentum(spark, folder, days=7, today="2024-12-31"):
+    """Category momentum over a replayed score history instead of the stored one."""
+    market = read_market(spark, folder)
+    history = score_replay(spark, folder)
+    daily = rollups.category_daily(history, market)
+    return rollups.category_momentum(rollups.category_index(daily), days, today)
