@@ -9,13 +9,31 @@ from trendline.schemas import KEYS, REQUIRED
 AT_COLUMN = {"market": None, "price_tick": "ts", "trend_score": "run_at", "trend_signal": "run_at"}
 
 
+def orphan_keys(df, market):
+    """Distinct market_uids of df that market does not hold, with their row counts.
+
+    The per-key count is a partial aggregation, so a market holding a large
+    share of the rows is collapsed before any shuffle; only one row per
+    distinct key meets the market table.
+    """
+    per_key = df.groupBy("market_uid").agg(F.count(F.lit(1)).alias("rows"))
+    return per_key.join(market.select("market_uid"), "market_uid", "left_anti")
+
+
 def orphan_rows(market, ticks, scores):
-    """Ticks and scores naming a market_uid that has no equal in market."""
-    known = market.select("market_uid")
+    """Ticks and scores naming a market_uid that has no equal in market (NULL included).
+
+    Rows are filtered by the small set of orphan keys (a semi join that AQE
+    broadcasts when the key set is small) instead of joining every row to
+    the market table.
+    """
     parts = []
     for name, df in (("price_tick", ticks), ("trend_score", scores)):
         at = AT_COLUMN[name]
-        parts.append(df.join(known, "market_uid", "left_anti")
+        keys = orphan_keys(df, market).select("market_uid")
+        rows = df.where(F.col("market_uid").isNotNull()).join(keys, "market_uid", "left_semi")
+        nulls = df.where(F.col("market_uid").isNull())
+        parts.append(rows.unionByName(nulls)
                      .select(F.lit(name).alias("table_name"), "market_uid", F.col(at).alias("at")))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -67,8 +85,7 @@ def table_summary(name, df, market=None):
           .select(zero.alias("rows"), zero.alias("null_required"), "duplicate_keys", zero.alias("orphans")),
     ]
     if market is not None:
-        parts.append(df.join(market.select("market_uid"), "market_uid", "left_anti")
-                     .agg(F.count(F.lit(1)).alias("orphans"))
+        parts.append(orphan_keys(df, market).agg(F.sum("rows").alias("orphans"))
                      .select(zero.alias("rows"), zero.alias("null_required"), zero.alias("duplicate_keys"),
                              "orphans"))
     stacked = reduce(lambda a, b: a.unionByName(b), parts)

@@ -32,6 +32,8 @@ NORMALIZED_CANDLE_COLUMNS = ["response_id", "position", "market_uid", "ts", "pri
 
 
 def _market_fields(records, prefix, vendor, url_base):
+    if "payload_reason" not in records.columns:
+        records = records.withColumn("payload_reason", F.lit(None).cast("string"))
     r = F.col("record")
     id_v = V.field(r, "id")
     created_v = F.coalesce(V.field(r, "createdAt"), V.field(r, "created_at"))
@@ -39,7 +41,8 @@ def _market_fields(records, prefix, vendor, url_base):
     close_v = F.coalesce(end_date, end_time)
     has_close = V.truthy(end_date) | V.truthy(end_time)
     vid = V.id_text(id_v)
-    reason = (F.when(vid.isNull(), F.lit("missing_id"))
+    reason = (F.when(F.col("payload_reason").isNotNull(), F.col("payload_reason"))
+              .when(vid.isNull(), F.lit("missing_id"))
               .when(created_v.isNotNull() & ~V.epoch_ms_readable(created_v), F.lit("bad_created_at"))
               .when(has_close & ~V.epoch_ms_readable(close_v), F.lit("bad_close_time")))
     return records.select(
@@ -84,9 +87,12 @@ def candle_requests(normalized_markets, template=CANDLE_URL_TEMPLATE):
 
 
 def _candle_fields(candles, prefix):
+    if "response_reason" not in candles.columns:
+        candles = candles.withColumn("response_reason", F.lit(None).cast("string"))
     c = F.col("candle")
     t_v, close_v, vol_v, liq_v = (V.field(c, k) for k in ("t", "close", "volume", "liquidity"))
-    reason = (F.when(t_v.isNotNull() & ~V.epoch_ms_readable(t_v), F.lit("bad_t"))
+    reason = (F.when(F.col("response_reason").isNotNull(), F.col("response_reason"))
+              .when(t_v.isNotNull() & ~V.epoch_ms_readable(t_v), F.lit("bad_t"))
               .when(~(V.number_readable(close_v) & V.number_readable(vol_v) & V.number_readable(liq_v)),
                     F.lit("bad_number")))
     return candles.select(
@@ -109,3 +115,25 @@ def normalize_candles(candles, prefix=MARKET_PREFIX, keep_feed_columns=False):
 def candle_rejects(candles, prefix=MARKET_PREFIX):
     rows = _candle_fields(candles, prefix).where(F.col("reason").isNotNull())
     return rows.select("response_id", "position", "reason")
+
+
+def classify_markets(records, prefix=MARKET_PREFIX, vendor=MARKET_VENDOR, url_base=MARKET_URL_BASE):
+    """Every record (and whole-payload reject) normalized, with ``reason`` NULL when accepted.
+
+    Checkpoint the result once, then take accepted rows and rejects from it.
+    """
+    return _market_fields(records, prefix, vendor, url_base).select(
+        *NORMALIZED_MARKET_COLUMNS, "fetched_at", "vendor_id", "reason")
+
+
+def classify_candles(candles, prefix=MARKET_PREFIX):
+    """Every candle (and unparseable response) normalized, with ``reason`` NULL when accepted."""
+    return _candle_fields(candles, prefix).select(*NORMALIZED_CANDLE_COLUMNS, "fetched_at", "reason")
+
+
+def accepted(classified):
+    return classified.where(F.col("reason").isNull()).drop("reason")
+
+
+def rejected(classified, id_col):
+    return classified.where(F.col("reason").isNotNull()).select(id_col, "position", "reason")

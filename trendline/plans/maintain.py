@@ -57,18 +57,22 @@ def ingest_market_payloads(store, payloads, batch_id="batch"):
 
     Returns the normalized accepted records (with vendor ids) of this batch.
     """
-    records = feeds.parse_market_payloads(payloads)
-    normalized = N.normalize_markets(records, keep_feed_columns=True).checkpoint()
-    rejects = feeds.payload_rejects(payloads).unionByName(N.market_record_rejects(records))
-    _write_rejects(store, "market_feed_rejects", rejects, batch_id)
+    classified = N.classify_markets(feeds.market_records_with_rejects(payloads)).checkpoint()
+    normalized = N.accepted(classified)
+    _write_rejects(store, "market_feed_rejects", N.rejected(classified, "payload_id"), batch_id)
     merged = M.merge_markets(store.read_raw("market"), normalized)
     store.write_market(merged)
     return normalized
 
 
-def upsert_tick_batch(store, batch):
-    """Merge normalized candles into price_tick, rewriting only the UTC dates they touch."""
-    b = store.with_partition("price_tick", batch).checkpoint()
+def upsert_tick_batch(store, batch, pinned=False):
+    """Merge normalized candles into price_tick, rewriting only the UTC dates they touch.
+
+    ``pinned`` says the batch is already checkpointed (so it is not computed twice).
+    """
+    b = store.with_partition("price_tick", batch)
+    if not pinned:
+        b = b.checkpoint()
     dates = _dates(b, "tick_date")
     if not dates:
         return []
@@ -83,12 +87,11 @@ def ingest_candle_responses(store, responses, requests=None, batch_id="batch"):
 
     ``requests`` (the candle request table) is written beside the rejects when given.
     """
-    candles = feeds.parse_candle_responses(responses)
     if requests is not None:
         requests.write.mode("overwrite").parquet(store.path("candle_requests"))
-    rejects = feeds.response_rejects(responses).unionByName(N.candle_rejects(candles))
-    _write_rejects(store, "candle_feed_rejects", rejects, batch_id)
-    return upsert_tick_batch(store, N.normalize_candles(candles, keep_feed_columns=True))
+    classified = N.classify_candles(feeds.candles_with_rejects(responses)).checkpoint()
+    _write_rejects(store, "candle_feed_rejects", N.rejected(classified, "response_id"), batch_id)
+    return upsert_tick_batch(store, N.accepted(classified), pinned=True)
 
 
 # ---------------- scoring ----------------
@@ -181,7 +184,9 @@ def cascade_delete(store, doomed_uids):
         part = PARTITIONED[name][0]
         raw = store.read_raw(name)
         before = raw.count()
-        hit = _dates(raw.join(doomed, "market_uid", "left_semi"), part)
+        # (date, market) pairs first: a partial aggregation, so a hot market does not skew the join.
+        pairs = raw.groupBy(part, "market_uid").agg(F.count(F.lit(1)).alias("_n"))
+        hit = _dates(pairs.join(doomed, "market_uid", "left_semi"), part)
         if hit:
             rest = raw.where(F.col(part).isin(hit)).join(doomed, "market_uid", "left_anti").checkpoint()
             left = set(_dates(rest, part))

@@ -12,7 +12,17 @@ from trendline.functions.variant import vtype
 
 
 def _parsed(df):
-    return df.withColumn("_json", F.try_parse_json(F.col("body")))
+    return df.withColumn("_json", F.when(F.col("http_status") == F.lit(200), F.try_parse_json(F.col("body"))))
+
+
+def _market_record_array(json):
+    return F.coalesce(
+        F.try_variant_get(json, "$", "array<variant>"),
+        F.when(vtype(json).startswith("OBJECT"), F.try_variant_get(json, "$.markets", "array<variant>")))
+
+
+def _one_null_element():
+    return F.array(F.lit(None).cast("variant"))
 
 
 def unique_payloads(payloads):
@@ -31,10 +41,7 @@ def parse_market_payloads(payloads):
     object body; any other shape yields nothing.
     """
     ok = _parsed(unique_payloads(payloads).where(F.col("http_status") == F.lit(200)))
-    records = F.coalesce(
-        F.try_variant_get(F.col("_json"), "$", "array<variant>"),
-        F.when(vtype(F.col("_json")).startswith("OBJECT"),
-               F.try_variant_get(F.col("_json"), "$.markets", "array<variant>")))
+    records = _market_record_array(F.col("_json"))
     return ok.select("payload_id", "fetched_at", F.posexplode(records).alias("position", "record")).select(
         "payload_id", "fetched_at", F.col("position").cast("int"), "record")
 
@@ -62,3 +69,37 @@ def response_rejects(responses):
     r = _parsed(unique_responses(responses).where(F.col("http_status") == F.lit(200)))
     return r.where(F.col("_json").isNull()).select(
         "response_id", F.lit(None).cast("int").alias("position"), F.lit("unparseable").alias("reason"))
+
+
+def market_records_with_rejects(payloads):
+    """Records of accepted payloads plus one row per rejected payload, from a single parse.
+
+    Columns: payload_id, fetched_at, position, record, payload_reason (set, with position and
+    record NULL, for a payload that is rejected as a whole).
+    """
+    p = _parsed(unique_payloads(payloads))
+    reason = (F.when(F.col("http_status") != F.lit(200), F.lit("http_status"))
+              .when(F.col("_json").isNull(), F.lit("unparseable")))
+    p = p.withColumn("payload_reason", reason)
+    arr = F.when(F.col("payload_reason").isNotNull(), _one_null_element()).otherwise(
+        _market_record_array(F.col("_json")))
+    out = p.select("payload_id", "fetched_at", "payload_reason", F.posexplode(arr).alias("_pos", "record"))
+    return out.select("payload_id", "fetched_at",
+                      F.when(F.col("payload_reason").isNull(), F.col("_pos").cast("int")).alias("position"),
+                      "record", "payload_reason")
+
+
+def candles_with_rejects(responses):
+    """Candles of 200 responses plus one row per unparseable 200 response, from a single parse.
+
+    Columns: response_id, vendor_id, fetched_at, position, candle, response_reason.
+    """
+    r = _parsed(unique_responses(responses).where(F.col("http_status") == F.lit(200)))
+    r = r.withColumn("response_reason", F.when(F.col("_json").isNull(), F.lit("unparseable")))
+    arr = F.when(F.col("response_reason").isNotNull(), _one_null_element()).otherwise(
+        F.try_variant_get(F.col("_json"), "$", "array<variant>"))
+    out = r.select("response_id", "vendor_id", "fetched_at", "response_reason",
+                   F.posexplode(arr).alias("_pos", "candle"))
+    return out.select("response_id", "vendor_id", "fetched_at",
+                      F.when(F.col("response_reason").isNull(), F.col("_pos").cast("int")).alias("position"),
+                      "candle", "response_reason")
