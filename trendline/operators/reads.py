@@ -3,6 +3,8 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from trendline.functions.timeutil import utc_date
+
 TOP_COLUMNS = ["rank", "market", "trend_score", "dvol_24h", "dprice_24h", "dliq_24h", "price_now",
                "volume_24h_now", "liquidity_now", "category", "vendor", "url", "created_at", "market_uid"]
 SEARCH_COLUMNS = ["market_uid", "vendor", "market", "category", "url", "created_at", "status"]
@@ -15,11 +17,16 @@ def latest_run(scores):
 def latest_run_rows(scores):
     """Score rows of the table-wide latest run.
 
-    The max is a scalar subquery; on a date-partitioned store it also prunes
-    partitions at run time.
+    The latest instant is a scalar subquery evaluated before the scan: it is
+    pushed into the Parquet reader as a filter (row-group skipping), and on
+    a date-partitioned store it also prunes every other date partition.
     """
-    mx = latest_run(scores)
-    return scores.join(F.broadcast(mx), "run_at", "left_semi")
+    latest = scores.select(F.max("run_at")).scalar()
+    rows = scores
+    if "run_date" in scores.columns:
+        rows = rows.where(F.col("run_date") == utc_date(latest))
+    return rows.where(F.col("run_at") == latest)
+
 
 def with_market_details(score_rows, market):
     """Join scores to the current market row; current category, vendor, url and question win."""
