@@ -121,3 +121,30 @@ def category_daily_stream(spark, landing, market, store, checkpoint, max_files_p
 def read_category_daily(store):
     return store.spark.read.parquet(store.path("category_daily_live")).select(
         *schemas.columns(schemas.CATEGORY_DAILY))
+
+
+def batch_run_instant(batch):
+    """The run instant of a micro-batch: its latest fetch time, to the second (NULL when empty).
+
+    Derived from the data, not the clock, so a batch replayed after a crash
+    writes the same run.
+    """
+    latest = batch.agg(F.max("fetched_at").alias("t")).first()["t"]
+    return None if latest is None else latest.replace(microsecond=0)
+
+
+def trend_cycle_stream(spark, landing, store, checkpoint, min_liq=0.0, max_files_per_trigger=None,
+                       available_now=True, processing_time="30 minutes"):
+    """Candle responses as a stream; each micro-batch is merged into price_tick, then scored and
+    ranked as one run at the batch's latest fetch time (market ingest runs as its own stream)."""
+    stream = _landed(spark, landing, schemas.CANDLE_RESPONSES, max_files_per_trigger)
+
+    def apply(batch, epoch_id):
+        batch = batch.checkpoint()
+        run_at = batch_run_instant(batch)
+        if run_at is None:
+            return
+        maintain.ingest_candle_responses(store, batch, batch_id=f"epoch-{epoch_id}")
+        maintain.scoring_run(store, run_at, min_liq)
+
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now, processing_time)
