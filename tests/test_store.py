@@ -95,3 +95,15 @@ def test_rank_is_independent_of_partition_count(spark, sf001):
     a = rank_runs(scores, num_partitions=1).select("market_uid", "run_at", "rank").collect()
     b = rank_runs(scores, num_partitions=13).select("market_uid", "run_at", "rank").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_daily_summary_snapshot_equals_full_history(spark, sf001, store):
+    from trendline.operators import snapshot
+    maintain.ingest_candle_responses(store, read_candle_responses(spark, sf001))
+    for now in ("2024-12-31 00:00:00", "2024-12-20 13:30:00"):
+        fast = maintain.run_snapshot(store, now).collect()
+        full = snapshot.market_snapshot(store.read("market"), store.read("price_tick"), now).collect()
+        ok, msg = rows_match(fast, full)
+        assert ok, msg
+    maintain.retention(store, "price_tick", "2024-12-31 00:00:00", 90)
+    assert store.dates("tick_daily_last") == store.dates("price_tick")

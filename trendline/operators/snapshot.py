@@ -74,3 +74,42 @@ def market_snapshot(market, ticks, now, lookback_hours=24):
     pair = latest_and_baseline(ticks, now, lookback_hours)
     mk = open_markets(market).select("market_uid", "vendor", "category", "created_at")
     return mk.join(pair, "market_uid", "inner").select(*SNAPSHOT_COLUMNS)
+
+
+def daily_last_ticks(ticks_with_date):
+    """Each market's last tick of each UTC day (input carries tick_date)."""
+    return ticks_with_date.groupBy("market_uid", "tick_date").agg(
+        F.max("ts").alias("ts"), *[F.max_by(m, "ts").alias(m) for m in MEASURES])
+
+
+def latest_and_baseline_from_days(daily_last, cutoff_day_ticks, now, lookback_hours=24):
+    """Same result as ``latest_and_baseline`` on the whole history, from a smaller input.
+
+    ``daily_last`` holds each market's last tick per UTC day (all days);
+    ``cutoff_day_ticks`` the raw ticks of the UTC day holding now - lookback.
+    Days before the cutoff day lie wholly at or before the cutoff, so their
+    last ticks stand in for all their ticks; only the cutoff day needs its
+    raw ticks.
+    """
+    cutoff_at = as_instant(now) - timedelta(hours=lookback_hours)
+    cutoff = instant_lit(cutoff_at)
+    cutoff_day = F.lit(cutoff_at.date())
+    days = daily_last.select("market_uid", "tick_date", "ts", *MEASURES).withColumn("_summary", F.lit(True))
+    raw = cutoff_day_ticks.select("market_uid", "tick_date", "ts", *MEASURES).withColumn("_summary", F.lit(False))
+    rows = days.unionByName(raw)
+    summary = F.col("_summary")
+    for_baseline = (summary & (F.col("tick_date") < cutoff_day)) | (~summary & (F.col("ts") <= cutoff))
+    ts = F.col("ts")
+    agg = rows.groupBy("market_uid").agg(*_latest_aggs("n_", ts, summary), *_latest_aggs("p_", ts, for_baseline))
+    return agg.select(
+        "market_uid",
+        F.col("n_ts").alias("ts_now"), F.col("n_price").alias("price_now"),
+        F.col("n_volume_24h").alias("vol_now"), F.col("n_liquidity").alias("liq_now"),
+        F.col("p_ts").alias("ts_prev"), F.col("p_price").alias("price_prev"),
+        F.col("p_volume_24h").alias("vol_prev"), F.col("p_liquidity").alias("liq_prev"))
+
+
+def market_snapshot_from_days(market, daily_last, cutoff_day_ticks, now, lookback_hours=24):
+    pair = latest_and_baseline_from_days(daily_last, cutoff_day_ticks, now, lookback_hours)
+    mk = open_markets(market).select("market_uid", "vendor", "category", "created_at")
+    return mk.join(pair, "market_uid", "inner").select(*SNAPSHOT_COLUMNS)

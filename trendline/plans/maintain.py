@@ -35,6 +35,7 @@ def import_tables(store, folder, names=("market", "price_tick", "trend_score")):
             store.write_market(M.with_market_seq(df))
         elif name == "price_tick":
             store.overwrite_partitions("price_tick", M.with_tick_seq(df))
+            refresh_daily_last(store)
         else:
             store.overwrite_partitions(name, df)
 
@@ -79,9 +80,27 @@ def upsert_tick_batch(store, batch, pinned=False):
     stored = store.read_raw("price_tick").where(F.col("tick_date").isin(dates))
     merged = M.merge_ticks(stored, b).checkpoint()
     store.overwrite_partitions("price_tick", merged)
+    refresh_daily_last(store, merged)
     return dates
 
 
+def refresh_daily_last(store, ticks=None):
+    """Rewrite the daily last-tick summary for the dates of ``ticks`` (default: every date)."""
+    source = store.read_raw("price_tick") if ticks is None else ticks
+    source = source if "tick_date" in source.columns else store.with_partition("price_tick", source)
+    store.overwrite_partitions("tick_daily_last", snapshot.daily_last_ticks(source))
+
+
+def run_snapshot(store, now, lookback_hours=24):
+    """Open markets with newest and baseline ticks, read from the daily summary plus one raw day."""
+    if not store.exists("tick_daily_last"):
+        return snapshot.market_snapshot(store.read("market"), store.read("price_tick"), now, lookback_hours)
+    cutoff_day = (as_instant(now) - timedelta(hours=lookback_hours)).date()
+    day_ticks = store.read_raw("price_tick").where(F.col("tick_date") == F.lit(cutoff_day))
+    return snapshot.market_snapshot_from_days(store.read("market"), store.read_raw("tick_daily_last"),
+                                              day_ticks, now, lookback_hours)
+
+
 def ingest_candle_responses(store, responses, requests=None, batch_id="batch"):
     """Candle responses to price_tick; unreadable responses and candles go to the reject table.
 
@@ -126,7 +145,7 @@ def scoring_run(store, now, min_liq=0.0):
     Returns the stored rows of that run. A run with no rows writes nothing.
     """
     now = as_instant(now)
-    snap = snapshot.market_snapshot(store.read("market"), store.read("price_tick"), now)
+    snap = run_snapshot(store, now)
     rows = scoring.with_scores(scoring.with_signals(snap, now))
     gated = scoring.liquidity_gate(rows, min_liq).checkpoint()
     if not gated.isEmpty():
@@ -192,6 +211,9 @@ def cascade_delete(store, doomed_uids):
             left = set(_dates(rest, part))
             store.overwrite_partitions(name, rest)
             store.drop_partitions(name, [d for d in hit if d not in left])
+            if name == "price_tick" and store.exists("tick_daily_last"):
+                refresh_daily_last(store, rest)
+                store.drop_partitions("tick_daily_last", [d for d in hit if d not in left])
         after = store.read_raw(name).count()
         if name != "trend_signal":
             counts.append((name, before - after, after))
@@ -203,6 +225,8 @@ def retention(store, name, now, days):
     cutoff_day = day_start(as_instant(now) - timedelta(days=days)).date()
     expired = [d for d in store.dates(name) if d < cutoff_day.isoformat()]
     store.drop_partitions(name, expired)
+    if name == "price_tick" and store.exists("tick_daily_last"):
+        store.drop_partitions("tick_daily_last", expired)
     return expired
 
 

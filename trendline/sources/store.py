@@ -4,6 +4,9 @@ Layout:
 
 - ``market/vNNNNNN``: the unpartitioned market dimension. Every write goes to
   a new version folder; readers take the newest version that committed.
+- ``tick_daily_last/tick_date=...``: each market's last tick of each UTC day,
+  rewritten with every tick partition it summarizes; scoring runs read it
+  instead of the whole tick history.
 - ``price_tick/tick_date=YYYY-MM-DD``, ``trend_score/run_date=...``,
   ``trend_signal/run_date=...``, ``category_momentum_daily/day_date=...``:
   time series partitioned by the UTC date of their time column, so dated
@@ -28,12 +31,14 @@ from trendline.functions.timeutil import utc_date
 
 PARTITIONED = {
     "price_tick": ("tick_date", "ts"),
+    "tick_daily_last": ("tick_date", "ts"),
     "trend_score": ("run_date", "run_at"),
     "trend_signal": ("run_date", "run_at"),
     "category_momentum_daily": ("day_date", "day"),
 }
 SORT_WITHIN = {
     "price_tick": ("market_uid", "ts"),
+    "tick_daily_last": ("market_uid",),
     "trend_score": ("market_uid", "run_at"),
     "trend_signal": ("market_uid", "run_at"),
     "category_momentum_daily": ("category",),
@@ -84,7 +89,7 @@ class TableStore:
 
     # ---------- schemas ----------
     def _stored_schema(self, name, df_schema=None):
-        base = schemas.TABLES[name]
+        base = schemas.PRICE_TICK if name == "tick_daily_last" else schemas.TABLES[name]
         if name in PARTITIONED:
             from pyspark.sql import types as T
             part = PARTITIONED[name][0]
@@ -108,7 +113,8 @@ class TableStore:
 
     def read(self, name):
         """The table with exactly its public columns."""
-        return self.read_raw(name).select(*schemas.columns(schemas.TABLES[name]))
+        schema = schemas.PRICE_TICK if name == "tick_daily_last" else schemas.TABLES[name]
+        return self.read_raw(name).select(*schemas.columns(schema))
 
     def dates(self, name):
         """Partition dates present in a partitioned table."""
