@@ -164,7 +164,7 @@ def run_rows(store, run_at):
 def backfill_scores(store, run_times, min_liq=0.0):
     """Write replayed runs into the score history: signals if absent, score upserts, ranks per run."""
     runs = sorted(as_instant(r) for r in run_times)
-    snap = replay.replay_snapshot(store.read("market"), store.read("price_tick"), runs)
+    snap = replay.replay_snapshot(store.read("market"), replay_ticks(store, runs), runs)
     rows = scoring.with_scores(scoring.with_signals(snap, run_at_col="run_at"))
     gated = scoring.liquidity_gate(rows, min_liq).checkpoint()
     append_signal_batch(store, gated.select(*schemas.columns(schemas.TREND_SIGNAL)))
@@ -172,6 +172,20 @@ def backfill_scores(store, run_times, min_liq=0.0):
     return store.read("trend_score")
 
 
+def replay_ticks(store, runs, lookback_hours=24):
+    """Ticks that replaying ``runs`` can see: daily last ticks before the earliest cutoff day, raw
+    ticks from that day to the last run's day. Later ticks are invisible to every run."""
+    tick_cols = schemas.columns(schemas.PRICE_TICK)
+    first = (min(runs) - timedelta(hours=lookback_hours)).date()
+    last = max(runs).date()
+    raw = store.read_raw("price_tick")
+    if not store.exists("tick_daily_last"):
+        return raw.where(F.col("tick_date") <= F.lit(last)).select(*tick_cols)
+    recent = raw.where((F.col("tick_date") >= F.lit(first)) & (F.col("tick_date") <= F.lit(last)))
+    older = store.read_raw("tick_daily_last").where(F.col("tick_date") < F.lit(first))
+    return older.select(*tick_cols).unionByName(recent.select(*tick_cols))
+
+
 def rerank_all_runs(store):
     """Recompute every run's ranks from its scores and write them back; other columns unchanged."""
     scores = store.read("trend_score")
