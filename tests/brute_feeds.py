@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import datetime, timedelta, timezone
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -9,6 +10,9 @@ PREFIX = "aug_"
 URL_BASE = "https://markets.auguria.example/market/"
 
 
+DECIMAL = re.compile(r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$")
+
+
 class Bad(Exception):
     pass
 
@@ -143,10 +147,9 @@ def _num(v):
     if _is_num(v):
         return float(v)
     if isinstance(v, str):
-        try:
-            return float(v)
-        except ValueError:
+        if not DECIMAL.match(v):
             raise Bad("bad number")
+        return float(v)
     raise Bad("bad number")
 
 

@@ -112,3 +112,11 @@ def test_candle_feed_matches_plain_python(spark, sf001, landed):
             rej.append((rid, pos, why))
     assert rows_match(FJ.normalize_candles(spark, sf001).collect(), ticks)[0]
     assert rows_match(FJ.candle_feed_rejects(spark, sf001).collect(), crej + rej)[0]
+
+
+def test_numeric_text_must_be_decimal(spark):
+    # Made-up candles whose close is text that is not a plain decimal number.
+    rows = [(1, 1, "m", T0, 200, '[{"t":1,"close":"NaN"}, {"t":1,"close":"1d"}, {"t":1,"close":" 2.5e1 "}]')]
+    parsed = feeds.parse_candle_responses(spark.createDataFrame(rows, schemas.CANDLE_RESPONSES))
+    assert [r.price for r in N.normalize_candles(parsed).collect()] == [25.0]
+    assert sorted(r.position for r in N.candle_rejects(parsed).collect()) == [0, 1]

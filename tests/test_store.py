@@ -107,3 +107,14 @@ def test_daily_summary_snapshot_equals_full_history(spark, sf001, store):
         assert ok, msg
     maintain.retention(store, "price_tick", "2024-12-31 00:00:00", 90)
     assert store.dates("tick_daily_last") == store.dates("price_tick")
+
+
+def test_category_rebuild_replaces_earlier_days(spark, store):
+    from datetime import date
+    stale = spark.createDataFrame([(date(2020, 1, 1),)], "d date").selectExpr(
+        "timestamp'2020-01-01 00:00:00' as day", "'old' as category", "1.0 as avg_trend_score",
+        "1.0 as avg_dvol_24h", "1.0 as avg_dprice_24h")
+    store.overwrite_partitions("category_momentum_daily", stale)
+    maintain.build_category_tables(store)
+    assert "2020-01-01" not in store.dates("category_momentum_daily")
+    assert store.read("trend_category_index").where("category = 'old'").count() == 0

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # Upper-case type names reported by schema_of_variant for JSON numbers.
 NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
+# Text that reads as a decimal number: optional sign, digits with an optional fraction, optional exponent.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 (the instants a timestamp can hold).
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
@@ -84,12 +87,15 @@ def epoch_ms_to_timestamp(v: Column) -> Column:
     return F.timestamp_micros(F.round(ms * F.lit(1000)).cast("bigint"))
 
 
+def is_decimal_text(v: Column) -> Column:
+    return is_string(v) & as_text(v).rlike(DECIMAL_TEXT)
+
+
 def number_readable(v: Column) -> Column:
-    """Absent, null, a JSON number, or a string that reads as a number."""
-    return (v.isNull() | F.is_variant_null(v) | is_number(v)
-            | (is_string(v) & F.try_variant_get(v, "$", "double").isNotNull()))
+    """Absent, null, a JSON number, or a string that reads as a decimal number."""
+    return v.isNull() | F.is_variant_null(v) | is_number(v) | is_decimal_text(v)
 
 
 def to_double(v: Column) -> Column:
-    """A JSON number or numeric string as DOUBLE; absent or null gives NULL."""
-    return F.when(is_number(v) | is_string(v), as_double(v))
+    """A JSON number or decimal-number string as DOUBLE; absent or null gives NULL."""
+    return F.when(is_number(v) | is_decimal_text(v), as_double(v))

@@ -264,7 +264,7 @@ def compaction(store, name, now, days, files_per_date=1):
 def build_category_tables(store):
     """Materialize the daily category rollup and the category index from the whole history."""
     daily = rollups.category_daily(store.read("trend_score"), store.read("market")).checkpoint()
-    store.overwrite_partitions("category_momentum_daily", daily)
+    store.overwrite_partitions("category_momentum_daily", daily, whole_table=True)
     index = rollups.category_index(store.read("category_momentum_daily"))
     store.replace_table("trend_category_index", index)
     return store.read("trend_category_index")

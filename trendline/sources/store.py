@@ -143,9 +143,10 @@ class TableStore:
         part, tcol = PARTITIONED[name]
         return df.withColumn(part, utc_date(F.col(tcol)))
 
-    def overwrite_partitions(self, name, df, num_partitions=None):
+    def overwrite_partitions(self, name, df, num_partitions=None, whole_table=False):
         """Replace exactly the date partitions present in df (others untouched).
 
+        With ``whole_table`` every earlier partition is replaced (a full rebuild).
         df must not be lazily reading the same partitions; callers pass a
         checkpointed or independent DataFrame.
         """
@@ -155,7 +156,7 @@ class TableStore:
         n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         order = [part, *SORT_WITHIN[name]]
         (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole_table else "dynamic")
            .option("compression", "zstd").partitionBy(part).parquet(self.path(name)))
 
     def replace_table(self, name, df):
