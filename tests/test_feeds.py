@@ -120,3 +120,46 @@ def test_numeric_text_must_be_decimal(spark):
     parsed = feeds.parse_candle_responses(spark.createDataFrame(rows, schemas.CANDLE_RESPONSES))
     assert [r.price for r in N.normalize_candles(parsed).collect()] == [25.0]
     assert sorted(r.position for r in N.candle_rejects(parsed).collect()) == [0, 1]
+
+
+def test_feed_health_matches_plain_python(spark, sf001, landed):
+    from collections import defaultdict
+    pays, resp = landed
+    expect = defaultdict(lambda: [0, 0, 0, 0, 0])
+
+    def day(ts):
+        return ts.date()
+
+    recs, _ = B.market_records(pays)
+    per_payload = defaultdict(lambda: [0, 0])
+    for pid, _, _, rec in recs:
+        per_payload[pid][0 if B.normalize_market(rec)[0] else 1] += 1
+    for p in B.dedupe(pays, "payload_id"):
+        e = expect[(day(p["fetched_at"]), "markets")]
+        e[0] += 1
+        e[1] += p["http_status"] != 200
+        if p["http_status"] == 200:
+            try:
+                B.strict_json(p["body"])
+            except B.Bad:
+                e[2] += 1
+        e[3] += per_payload[p["payload_id"]][0]
+        e[4] += per_payload[p["payload_id"]][1]
+    els, _ = B.candle_elements(resp)
+    per_resp = defaultdict(lambda: [0, 0])
+    for rid, vid, _, _, c in els:
+        per_resp[rid][0 if B.normalize_candle(vid, c)[0] else 1] += 1
+    for r in B.dedupe(resp, "response_id"):
+        e = expect[(day(r["fetched_at"]), "candles")]
+        e[0] += 1
+        e[1] += r["http_status"] != 200
+        if r["http_status"] == 200:
+            try:
+                B.strict_json(r["body"])
+            except B.Bad:
+                e[2] += 1
+        e[3] += per_resp[r["response_id"]][0]
+        e[4] += per_resp[r["response_id"]][1]
+    got = {(r.day, r.feed): [r.responses, r.non_200, r.unparseable, r.accepted_records, r.rejected_records]
+           for r in FJ.feed_health_daily(spark, sf001).collect()}
+    assert got == {k: v for k, v in expect.items()}

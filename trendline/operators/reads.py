@@ -107,3 +107,31 @@ def search_markets(market, q, limit=50):
             .orderBy(F.col("created_at").desc(), F.col("market_uid").asc())
             .limit(limit))
 
+
+
+def market_movers(scores, market, per_category=3):
+    """Per current category, the latest run's markets with the largest absolute 24-hour price change.
+
+    Complements the score ranking: the score caps price moves at 0.25, so
+    big movers tie there. NULL changes are left out; ties go to market_uid.
+    """
+    rows = latest_run_scores(scores, market).where(
+        F.col("category").isNotNull() & F.col("dprice_24h").isNotNull())
+    w = Window.partitionBy("category").orderBy(F.abs("dprice_24h").desc(), F.col("market_uid").asc())
+    return (rows.withColumn("place", F.row_number().over(w)).where(F.col("place") <= per_category)
+            .select("category", F.col("place").cast("int").alias("place"), "market_uid", "market",
+                    "dprice_24h", "price_now", "rank", "trend_score"))
+
+
+def score_rank_drift(scores):
+    """Per market and run, the change of stored rank since the market's previous run.
+
+    rank_change > 0 means the market climbed. The window per market holds
+    one row per run, so even the busiest market stays small.
+    """
+    w = Window.partitionBy("market_uid").orderBy("run_at")
+    prev_rank = F.lag("rank").over(w)
+    return scores.select(
+        "market_uid", "run_at", "rank", prev_rank.alias("previous_rank"),
+        F.lag("run_at").over(w).alias("previous_run_at"),
+        (prev_rank - F.col("rank")).alias("rank_change"))

@@ -113,3 +113,16 @@ def market_snapshot_from_days(market, daily_last, cutoff_day_ticks, now, lookbac
     pair = latest_and_baseline_from_days(daily_last, cutoff_day_ticks, now, lookback_hours)
     mk = open_markets(market).select("market_uid", "vendor", "category", "created_at")
     return mk.join(pair, "market_uid", "inner").select(*SNAPSHOT_COLUMNS)
+
+
+def stale_open_markets(market, ticks, now, lookback_hours=24):
+    """Open markets whose newest tick is at or before now - lookback (scored as unchanged).
+
+    hours_stale is the fractional age of that tick at now.
+    """
+    cutoff = instant_lit(as_instant(now) - timedelta(hours=lookback_hours))
+    latest = latest_tick(ticks).where(F.col("ts") <= cutoff)
+    age = (F.unix_micros(instant_lit(now)) - F.unix_micros(F.col("ts"))).cast("double") / F.lit(3.6e9)
+    return (open_markets(market).select("market_uid", "category", "vendor")
+            .join(latest, "market_uid", "inner")
+            .select("market_uid", "category", "vendor", F.col("ts").alias("ts_last"), age.alias("hours_stale")))

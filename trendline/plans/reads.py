@@ -148,3 +148,18 @@ def replayed_category_momentum(spark, folder, days=7, today="2024-12-31"):
     history = score_replay(spark, folder)
     daily = rollups.category_daily(history, market)
     return rollups.category_momentum(rollups.category_index(daily), days, today)
+
+
+def stale_open_markets(spark, folder, now=DEFAULT_NOW):
+    """Open markets whose newest tick is 24 hours old or more at now."""
+    return snapshot.stale_open_markets(read_market(spark, folder), read_ticks(spark, folder), now)
+
+
+def market_movers(spark, folder):
+    """Per category, the latest run's three largest absolute price movers."""
+    return reads.market_movers(read_scores(spark, folder), read_market(spark, folder))
+
+
+def score_rank_drift(spark, folder):
+    """Change of every market's stored rank since its previous run."""
+    return reads.score_rank_drift(read_scores(spark, folder))
