@@ -17,14 +17,6 @@ def scores_with_current_category(scores, market):
     return sc.join(market.select("market_uid", "category"), "market_uid", "inner")
 
 
-def daily_sums(rows):
-    """Partial sums per (UTC day, category): mergeable across batches and streams."""
-    return rows.groupBy(utc_day_start(F.col("run_at")).alias("day"), "category").agg(
-        F.sum("trend_score").alias("sum_score"), F.count("trend_score").alias("n_score"),
-        F.sum("dvol_24h").alias("sum_dvol"), F.count("dvol_24h").alias("n_dvol"),
-        F.sum("dprice_24h").alias("sum_dprice"), F.count("dprice_24h").alias("n_dprice"))
-
-
 def category_daily(scores, market):
     """Mean score and deltas per UTC day and current category (NULL category is its own group)."""
     rows = scores_with_current_category(scores, market)
