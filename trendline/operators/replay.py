@@ -30,7 +30,8 @@ def asof_ticks(ticks, cutoffs):
     cut = sorted({as_instant(c) for c in cutoffs})
     arr = F.array(*[instant_lit(c) for c in cut])
     bucket = F.size(F.filter(arr, lambda c: c < F.col("ts")))
-    per = (ticks.withColumn("_b", bucket).where(F.col("_b") < F.lit(len(cut)))
+    visible = ticks.where(F.col("ts") <= instant_lit(cut[-1]))
+    per = (visible.withColumn("_b", bucket).where(F.col("_b") < F.lit(len(cut)))
            .groupBy("market_uid", "_b")
            .agg(F.max("ts").alias("ts"), *[F.max_by(m, "ts").alias(m) for m in MEASURES]))
     w = Window.partitionBy("market_uid").orderBy("_b")

@@ -115,9 +115,12 @@ def ingest_candle_responses(store, responses, requests=None, batch_id="batch"):
 
 # ---------------- scoring ----------------
 
-def _merge_run_partitions(store, batch, rank_at=None):
+def _merge_run_partitions(store, batch, rank_at=None, dates=None):
     """Upsert score rows into their run_date partitions and rank the given run instants."""
-    dates = _dates(batch.withColumn("_d", utc_date(F.col("run_at"))), "_d")
+    if dates is None:
+        dates = _dates(batch.withColumn("_d", utc_date(F.col("run_at"))), "_d")
+    if not dates:
+        return dates
     stored = store.read_raw("trend_score").where(F.col("run_date").isin(dates)).select(*SCORE_COLUMNS)
     merged = M.merge_scores(stored, batch)
     if rank_at:
@@ -130,10 +133,13 @@ def _merge_run_partitions(store, batch, rank_at=None):
     return dates
 
 
-def append_signal_batch(store, signals):
+def append_signal_batch(store, signals, dates=None):
     """Insert-if-absent of signal rows into their run_date partitions (first write wins)."""
     sig_cols = schemas.columns(schemas.TREND_SIGNAL)
-    dates = _dates(signals.withColumn("_d", utc_date(F.col("run_at"))), "_d")
+    if dates is None:
+        dates = _dates(signals.withColumn("_d", utc_date(F.col("run_at"))), "_d")
+    if not dates:
+        return
     stored = store.read_raw("trend_signal").where(F.col("run_date").isin(dates)).select(*sig_cols)
     merged = M.insert_if_absent(stored, signals.select(*sig_cols)).checkpoint()
     store.overwrite_partitions("trend_signal", merged)
@@ -148,9 +154,10 @@ def scoring_run(store, now, min_liq=0.0):
     snap = run_snapshot(store, now)
     rows = scoring.with_scores(scoring.with_signals(snap, now))
     gated = scoring.liquidity_gate(rows, min_liq).checkpoint()
-    if not gated.isEmpty():
-        append_signal_batch(store, gated.select(*schemas.columns(schemas.TREND_SIGNAL)))
-        _merge_run_partitions(store, gated.select(*scoring.SCORE_COLUMNS), rank_at=[now])
+    dates = _dates(gated.withColumn("_d", utc_date(F.col("run_at"))), "_d")
+    if dates:
+        append_signal_batch(store, gated.select(*schemas.columns(schemas.TREND_SIGNAL)), dates)
+        _merge_run_partitions(store, gated.select(*scoring.SCORE_COLUMNS), rank_at=[now], dates=dates)
     return run_rows(store, now)
 
 
@@ -167,8 +174,9 @@ def backfill_scores(store, run_times, min_liq=0.0):
     snap = replay.replay_snapshot(store.read("market"), replay_ticks(store, runs), runs)
     rows = scoring.with_scores(scoring.with_signals(snap, run_at_col="run_at"))
     gated = scoring.liquidity_gate(rows, min_liq).checkpoint()
-    append_signal_batch(store, gated.select(*schemas.columns(schemas.TREND_SIGNAL)))
-    _merge_run_partitions(store, gated.select(*scoring.SCORE_COLUMNS), rank_at=runs)
+    dates = _dates(gated.withColumn("_d", utc_date(F.col("run_at"))), "_d")
+    append_signal_batch(store, gated.select(*schemas.columns(schemas.TREND_SIGNAL)), dates)
+    _merge_run_partitions(store, gated.select(*scoring.SCORE_COLUMNS), rank_at=runs, dates=dates)
     return store.read("trend_score")
 
 
@@ -244,7 +252,7 @@ def retention(store, name, now, days):
     return expired
 
 
-def compaction(store, name, now, days, files_per_date=1):
+def compaction(store, name, now, days):
     """Rewrite date partitions wholly before now - days into few files sorted by market and time.
 
     Rows do not change; recent partitions are not touched.
@@ -255,7 +263,7 @@ def compaction(store, name, now, days, files_per_date=1):
     if not cold:
         return cold
     rows = store.read_raw(name).where(F.col(part).isin(cold)).checkpoint()
-    store.overwrite_partitions(name, rows, num_partitions=max(1, len(cold) * files_per_date))
+    store.overwrite_partitions(name, rows)
     return cold
 
 

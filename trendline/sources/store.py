@@ -153,9 +153,15 @@ class TableStore:
         part = PARTITIONED[name][0]
         if part not in df.columns:
             df = self.with_partition(name, df)
-        n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         order = [part, *SORT_WITHIN[name]]
-        (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        aqe = self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        if num_partitions is None and aqe:
+            # AQE splits a large date into advisory-sized tasks and packs small dates together.
+            spread = df.hint("rebalance", part)
+        else:
+            n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            spread = df.repartitionByRange(n, *order)
+        (spread.sortWithinPartitions(*order)
            .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole_table else "dynamic")
            .option("compression", "zstd").partitionBy(part).parquet(self.path(name)))
 
