@@ -163,3 +163,41 @@ def test_feed_health_matches_plain_python(spark, sf001, landed):
     got = {(r.day, r.feed): [r.responses, r.non_200, r.unparseable, r.accepted_records, r.rejected_records]
            for r in FJ.feed_health_daily(spark, sf001).collect()}
     assert got == {k: v for k, v in expect.items()}
+
+
+def test_market_upsert_matches_plain_python(spark, sf001, landed):
+    from trendline.plans import jobs
+    stored = {r.market_uid: r.asDict() for r in spark.read.parquet(f"{sf001}/market.parquet").collect()}
+    recs, _ = B.market_records(landed[0])
+    for pid, fetched, pos, rec in sorted(recs, key=lambda x: (x[1], x[0], x[2])):
+        row, _ = B.normalize_market(rec)
+        if not row:
+            continue
+        uid = row["market_uid"]
+        cur = stored.setdefault(uid, {"market_uid": uid, "vendor": row["vendor"], "created_at": row["created_at"]})
+        for k in ("question", "category", "close_time", "url", "status"):
+            cur[k] = row[k]
+    cols = ["market_uid", "vendor", "question", "category", "created_at", "close_time", "url", "status"]
+    expected = [tuple(v[c] for c in cols) for v in stored.values()]
+    ok, msg = rows_match(jobs.upsert_markets(spark, sf001).collect(), expected)
+    assert ok, msg
+
+
+def test_tick_upsert_matches_plain_python(spark, sf001, landed):
+    from datetime import timezone as tz
+
+    from trendline.plans import jobs
+
+    def key(uid, ts):
+        return uid, (ts if ts.tzinfo else ts.replace(tzinfo=tz.utc))
+
+    stored = {key(r.market_uid, r.ts): (r.price, r.volume_24h, r.liquidity)
+              for r in spark.read.parquet(f"{sf001}/price_tick.parquet").collect()}
+    els, _ = B.candle_elements(landed[1])
+    for rid, vid, fetched, pos, c in sorted(els, key=lambda x: (x[2], x[0], x[3])):
+        row, _ = B.normalize_candle(vid, c)
+        if row:
+            stored[key(row["market_uid"], row["ts"])] = (row["price"], row["volume_24h"], row["liquidity"])
+    expected = [(uid, ts, *vals) for (uid, ts), vals in stored.items()]
+    ok, msg = rows_match(jobs.upsert_ticks(spark, sf001).collect(), expected)
+    assert ok, msg

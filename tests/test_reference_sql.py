@@ -33,3 +33,13 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
         pytest.skip("no odd tables")
     ok, msg = compare(job(name)(spark, folder), (SQL_DIR / f"{name}.sql").read_text(), folder)
     assert ok, msg
+
+
+def test_trend_cycle_scores_the_ingested_tables(spark, sf001, tmp_path):
+    """A cycle equals the scoring-run SQL over the market and tick tables its ingest steps produce."""
+    folder = tmp_path / "after_ingest"
+    jobs.upsert_markets(spark, sf001).write.parquet(str(folder / "market.parquet"))
+    jobs.upsert_ticks(spark, sf001).write.parquet(str(folder / "price_tick.parquet"))
+    spark.read.parquet(f"{sf001}/trend_score.parquet").write.parquet(str(folder / "trend_score.parquet"))
+    ok, msg = compare(jobs.trend_cycle(spark, sf001), (SQL_DIR / "scoring_run.sql").read_text(), str(folder))
+    assert ok, msg
