@@ -110,27 +110,28 @@ def feed_health_daily(payloads, responses, classified_markets, classified_candle
     """Per UTC day of fetch and feed: responses, non-200, unparseable bodies, accepted and rejected records.
 
     Inputs are the landed tables and the classified records (see
-    ``normalize.classify_markets`` / ``classify_candles``); copies count once.
+    ``normalize.classify_markets`` / ``classify_candles``), which already
+    carry the parse outcome, so no body is parsed twice. Copies count once.
     """
+
     def side(feed, landed, id_col, classified):
-        landed = landed.dropDuplicates([id_col]).withColumn("_json", F.when(
-            F.col("http_status") == F.lit(200), F.try_parse_json(F.col("body"))))
-        per_resp = landed.select(
+        per_resp = landed.dropDuplicates([id_col]).select(
             id_col, utc_date(F.col("fetched_at")).alias("day"),
-            (F.col("http_status") != F.lit(200)).cast("int").alias("non_200"),
-            ((F.col("http_status") == F.lit(200)) & F.col("_json").isNull()).cast("int").alias("unparseable"))
-        recs = classified.where(F.col("position").isNotNull()).groupBy(id_col).agg(
-            F.count_if(F.col("reason").isNull()).alias("accepted"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-        joined = per_resp.join(recs, id_col, "left")
-        return joined.groupBy("day").agg(
+            (F.col("http_status") != F.lit(200)).cast("int").alias("non_200"))
+        record = F.col("position").isNotNull()
+        outcome = classified.groupBy(id_col).agg(
+            F.count_if(record & F.col("reason").isNull()).alias("accepted"),
+            F.count_if(record & F.col("reason").isNotNull()).alias("rejected"),
+            F.count_if(~record & (F.col("reason") == F.lit("unparseable"))).alias("unparseable"))
+        joined = per_resp.join(outcome, id_col, "left")
+        counts = joined.groupBy("day").agg(
             F.count(F.lit(1)).alias("responses"), F.sum("non_200").alias("non_200"),
-            F.sum("unparseable").alias("unparseable"),
+            F.coalesce(F.sum("unparseable"), F.lit(0)).alias("unparseable"),
             F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted_records"),
-            F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected_records")).select(
-            "day", F.lit(feed).alias("feed"), *[F.col(c).cast("bigint") for c in
-                                                ("responses", "non_200", "unparseable", "accepted_records",
-                                                 "rejected_records")])
+            F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected_records"))
+        return counts.select("day", F.lit(feed).alias("feed"), *[
+            F.col(c).cast("bigint") for c in
+            ("responses", "non_200", "unparseable", "accepted_records", "rejected_records")])
 
     return side("markets", payloads, "payload_id", classified_markets).unionByName(
         side("candles", responses, "response_id", classified_candles))
