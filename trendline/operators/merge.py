@@ -44,17 +44,29 @@ def with_tick_seq(ticks):
     return ticks if "_seq" in ticks.columns else ticks.withColumn("_seq", stored_seq())
 
 
+def split_touched(stored, batch, key):
+    """Stored rows whose key the batch names, and the rest.
+
+    Only the touched rows need regrouping; the rest pass through without a
+    shuffle. The batch's distinct keys form the join's small side, which AQE
+    broadcasts when it is small.
+    """
+    keys = batch.select(*key).distinct()
+    return stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
+
+
 def merge_markets(stored, batch):
     """Insert new market_uids; update question, category, close_time, url, status from the
     last record (NULLs included); keep vendor and created_at of the first."""
     cols = schemas.columns(schemas.MARKET)
     s = with_market_seq(stored).select(*cols, "_first", "_last")
     b = batch.select(*cols, feed_seq("payload_id").alias("_first"), feed_seq("payload_id").alias("_last"))
-    merged = s.unionByName(b).groupBy("market_uid").agg(
+    touched, rest = split_touched(s, b, ["market_uid"])
+    merged = touched.unionByName(b).groupBy("market_uid").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         *[F.min_by(c, "_first").alias(c) for c in MARKET_KEPT],
         *[F.max_by(c, "_last").alias(c) for c in MARKET_UPDATED])
-    return merged.select(*cols, "_first", "_last")
+    return rest.unionByName(merged.select(*cols, "_first", "_last"))
 
 
 def merge_ticks(stored, batch):
@@ -62,9 +74,10 @@ def merge_ticks(stored, batch):
     cols = schemas.columns(schemas.PRICE_TICK)
     s = with_tick_seq(stored).select(*cols, "_seq")
     b = batch.select(*cols, feed_seq("response_id").alias("_seq"))
-    merged = s.unionByName(b).groupBy("market_uid", "ts").agg(
+    touched, rest = split_touched(s, b, ["market_uid", "ts"])
+    merged = touched.unionByName(b).groupBy("market_uid", "ts").agg(
         F.max("_seq").alias("_seq"), *[F.max_by(c, "_seq").alias(c) for c in TICK_MEASURES])
-    return merged.select(*cols, "_seq")
+    return rest.unionByName(merged.select(*cols, "_seq"))
 
 
 def merge_scores(stored, batch):
