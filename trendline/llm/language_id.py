@@ -76,29 +76,31 @@ class LanguageModel:
         unseen = np.zeros((LONGEST_GRAM + 1, len(self.languages)), np.float32)
         for r in rows:
             unseen[r["size"], column[r["lang"]]] = np.log(0.5 / r["total"])
-        self.tables = [{} for _ in range(LONGEST_GRAM + 1)]
+        self.rows = [{} for _ in range(LONGEST_GRAM + 1)]     # per size: gram -> row of values
+        values = []
         for r in rows:
-            table = self.tables[r["size"]]
-            if r["gram"] not in table:
-                table[r["gram"]] = unseen[r["size"]].copy()
-            table[r["gram"]][column[r["lang"]]] = np.log(r["n"] / r["total"])
+            at = self.rows[r["size"]].setdefault(r["gram"], len(values))
+            if at == len(values):
+                values.append(unseen[r["size"]] / max(1, r["size"]))
+            values[at][column[r["lang"]]] = np.log(r["n"] / r["total"]) / max(1, r["size"])
+        values.append(np.full(len(self.languages), FLOOR, np.float32))
+        self.values = np.array(values, np.float32)
 
     def score(self, word):
         """Log frequency of a word in each language."""
-        known = self.tables[0].get(word)
+        known = self.rows[0].get(word)
         if known is not None:
-            return known
-        padded = f" {word} "
-        total = np.zeros(len(self.languages), np.float32)
+            return self.values[known]
+        padded, found = f" {word} ", []
         for i in range(len(padded) - 1):
             for size in range(min(LONGEST_GRAM, len(padded) - i), 0, -1):
-                found = self.tables[size].get(padded[i:i + size])
-                if found is not None:
-                    total += found / size
+                at = self.rows[size].get(padded[i:i + size])
+                if at is not None:
+                    found.append(at)
                     break
             else:
-                total += FLOOR
-        return total / (len(padded) - 1) * 2
+                found.append(-1)
+        return self.values[found].sum(axis=0) * (2 / len(found))
 
 
 def fit(docs, texts_per_language=2_000, max_languages=200, max_entries=400_000):
@@ -127,7 +129,8 @@ def predictor(spark, model):
 
     def predict(batches):
         model = shared.value
-        cache = {}
+        rows = {}                                             # word -> row of values
+        values = np.zeros((CACHED_WORDS, len(model.languages) if model else 0), np.float32)
         for texts in batches:
             names, scores = [], []
             for text in texts:
@@ -136,14 +139,17 @@ def predictor(spark, model):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                if len(cache) > CACHED_WORDS:
-                    cache.clear()
                 total = np.zeros(len(model.languages))
-                for word, n in Counter(_words(text)).items():
-                    found = cache.get(word)
-                    if found is None:
-                        found = cache[word] = model.score(word)
-                    total += found * n if n > 1 else found
+                words = _words(text)
+                for i in range(0, len(words), CACHED_WORDS // 4):
+                    part = words[i:i + CACHED_WORDS // 4]
+                    if len(rows) + len(part) > CACHED_WORDS:
+                        rows.clear()
+                    for word in part:
+                        if word not in rows:
+                            values[len(rows)] = model.score(word)
+                            rows[word] = len(rows)
+                    total += values[[rows[word] for word in part]].sum(axis=0, dtype=float)
                 best = int(total.argmax())
                 names.append(model.languages[best])
                 scores.append(float(1.0 / np.exp(total - total[best]).sum()))
