@@ -19,6 +19,8 @@ SEED = 29
 TABLES = 10
 PROBES = 4
 PAIRS_AT_ONCE = 50_000
+#: Blocks of up to so many members are compared together.
+SMALL = 64
 
 
 def _hadamard(x):
@@ -93,9 +95,37 @@ def _compare(least):
     def compare(batches):
         """Rows (a, a, n) count n links of a; rows (a, b, 0) connect what is linked."""
         for batch in batches:
-            found = [part for i in range(len(batch)) for part in block(batch.slice(i, 1))]
+            alone = np.array([len(v) <= SMALL and not len(o) for v, o in
+                              zip(batch.column("values"), batch.column("other_values"))], bool)
+            found = [part for i in np.nonzero(~alone)[0] for part in block(batch.slice(int(i), 1))]
+            found += small_blocks(batch.filter(pa.array(alone)))
             yield record_batch(schema, list(np.concatenate(found, axis=1)) if found else [[], [], []])
 
+    def small_blocks(batch):
+        """The parts (a, b, n) of many small blocks at once: each member meets the next, the one after, ..."""
+        if not len(batch):
+            return
+        ids, units, bucket = members(batch.column("values"))
+        x, y = [], []
+        for step in range(1, SMALL):
+            left = np.nonzero(bucket[:-step] == bucket[step:])[0]
+            if not len(left):
+                break
+            left = left[np.einsum("ij,ij->i", units[left], units[left + step]) >= least]
+            x.append(left)
+            y.append(left + step)
+        if not x or not sum(map(len, x)):
+            return
+        x, y = np.concatenate(x), np.concatenate(y)
+        used, at = np.unique(np.concatenate([x, y]), return_inverse=True)
+        keys = buckets(units[used]).reshape(len(used), TABLES, PROBES)
+        left, right = keys[at[:len(x)]], keys[at[len(x):]]
+        shared = (left[..., None] == right[:, :, None, :]).any(axis=3)
+        first = np.where(shared, left, np.iinfo(np.int64).max).min(axis=(1, 2)) == bucket[x]
+        a, b = ids[x[first]], ids[y[first]]
+        one, none = np.ones(len(a), np.int64), np.zeros(len(a), np.int64)
+        yield np.array([[*a, *b, *a], [*a, *b, *b], [*one, *one, *none]], np.int64)
+
     def block(batch):
         """Parts (a, b, n) of one comparison block."""
         ids, units, bucket = members(batch.column("values"))
