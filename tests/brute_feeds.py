@@ -44,7 +44,7 @@ def _is_num(v):
 def _ms(v):
     if not _is_num(v) or (isinstance(v, float) and not math.isfinite(v)):
         raise Bad("not a number")
-    if not -62135596800000 <= v <= 253402300799999:
+    if not abs(v) <= 9223372036854775:
         raise Bad("out of range")
     return EPOCH + timedelta(microseconds=round(v * 1000))
 

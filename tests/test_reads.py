@@ -15,6 +15,7 @@ def market(spark):
     rows = [(f"m{i}", "v", q, None, T0.replace(day=1 + i), None, "u", "open")
             for i, q in enumerate(["ABC", "a_c", "100% sure", "x\\y", "plain", "İstanbul cup"])]
     return spark.createDataFrame(rows, schemas.MARKET)
+from pyspark.sql import functions as F
 
 
 def found(market, q):
@@ -60,3 +61,14 @@ def test_refresh_window_days():
     assert [d.date() for d in days] == [date(2024, 12, d) for d in range(24, 30)]
     days = rollups.refresh_window_days("2024-12-31 00:30:00")
     assert days[0].date() == date(2024, 12, 25) and days[-1].date() == date(2024, 12, 29)
+
+
+def test_search_folds_case_per_character(spark):
+    from trendline import schemas
+    from trendline.operators.reads import search_markets
+    names = schemas.columns(schemas.MARKET)
+    market = spark.createDataFrame([(q,) for q in ("ΟΔΟΣ", "İstanbul")], "question string")
+    for name in names:
+        if name != "question":
+            market = market.withColumn(name, F.lit(None).cast(schemas.MARKET[name].dataType))
+    assert [search_markets(market, q).count() for q in ("οδοσ", "istanbul", "cup")] == [1, 1, 0]

@@ -57,11 +57,33 @@ def test_retention_drops_whole_days_and_compaction_keeps_rows(store):
     assert before >= len(rows)
 
 
-def test_partition_drop_only_in_stores_made_here(spark, store):
-    other = TableStore(spark, store.root)
-    other.root = store.root + "-elsewhere"
-    with pytest.raises(PermissionError):
-        other.drop_partitions("price_tick", ["1970-01-01"])
+def test_upkeep_works_in_a_reopened_store(spark, store, monkeypatch):
+    monkeypatch.setattr("trendline.sources.store._CREATED_HERE", set())     # as another process sees it
+    again = TableStore(spark, store.root)
+    expired = maintain.retention(again, "price_tick", "2024-12-31 00:00:00", 90)
+    limit = F.lit("2024-10-02").cast("timestamp")
+    assert expired and again.read("price_tick").where(F.col("ts") < limit).count() == 0
+    assert not set(expired) & set(TableStore(spark, store.root).dates("price_tick"))
+    tick = spark.createDataFrame([("aug_1", 0.5)], "market_uid string, price double").select(
+        "market_uid", F.lit(expired[0]).cast("timestamp").alias("ts"), "price",
+        F.lit(1.0).alias("volume_24h"), F.lit(1.0).alias("liquidity"))
+    again.overwrite_partitions("price_tick", tick)
+    assert again.read("price_tick").where(F.col("ts") < limit).count() == 1
+
+
+def test_market_write_after_a_failed_one(spark, store):
+    rows = store.read_raw("market")
+    failed = rows.withColumn("question", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up"):
+        store.write_market(failed)
+    store.write_market(rows)
+    assert store.read("market").count() == rows.count()
+
+
+def test_far_future_days_are_not_expired():
+    from datetime import date
+    assert maintain._is_before("2024-01-01", date(2024, 1, 2))
+    assert not maintain._is_before("+10000-01-01", date(2024, 1, 2))
 
 
 def test_scoring_run_rerun_keeps_first_signals(spark, store):

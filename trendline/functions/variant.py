@@ -14,9 +14,9 @@ NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 # Text that reads as a decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 (the instants a timestamp can hold).
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+# Epoch milliseconds that a timestamp, a 64-bit count of microseconds, can hold.
+MAX_EPOCH_MS = 9223372036854775
+MIN_EPOCH_MS = -MAX_EPOCH_MS
 
 
 def field(v: Column, key: str) -> Column:

@@ -101,7 +101,10 @@ def like_pattern(q):
 
 def search_markets(market, q, limit=50):
     """Markets whose question contains q case-insensitively, newest first, at most ``limit``."""
-    rows = market if q == "" else market.where(F.col("question").ilike(like_pattern(q)))
+    # ilike lower-cases whole strings, where these two letters depend on context or grow; fold them first.
+    folded = F.translate("question", "İΣ", "iσ")
+    pattern = like_pattern(q.translate(str.maketrans("İΣ", "iσ")))
+    rows = market if q == "" else market.where(folded.ilike(pattern))
     return (rows.select("market_uid", "vendor", F.col("question").alias("market"), "category", "url",
                         "created_at", "status")
             .orderBy(F.col("created_at").desc(), F.col("market_uid").asc())

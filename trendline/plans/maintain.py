@@ -41,8 +41,16 @@ def import_tables(store, folder, names=("market", "price_tick", "trend_score")):
 
 
 def _dates(df, col):
-    """Distinct partition dates of a (small, checkpointed) batch: at most one per day."""
-    return [r[0] for r in df.select(col).distinct().collect()]
+    """Distinct partition dates, as text, of a (small, checkpointed) batch: at most one per day.
+
+    Text, because Python's dates end with the year 9999 and stored ones do not.
+    """
+    return [r[0] for r in df.select(F.col(col).cast("string")).distinct().collect()]
+
+
+def _is_before(day, limit):
+    """Whether a partition date comes before a date of the years 0000-9999; later years begin with +."""
+    return day.startswith("-") or not day.startswith("+") and day < limit.isoformat()
 
 
 def _write_rejects(store, name, rejects, batch_id):
@@ -245,7 +253,7 @@ def cascade_delete(store, doomed_uids):
 def retention(store, name, now, days):
     """Drop every UTC date partition lying wholly before now - days."""
     cutoff_day = day_start(as_instant(now) - timedelta(days=days)).date()
-    expired = [d for d in store.dates(name) if d < cutoff_day.isoformat()]
+    expired = [d for d in store.dates(name) if _is_before(d, cutoff_day)]
     store.drop_partitions(name, expired)
     if name == "price_tick" and store.exists("tick_daily_last"):
         store.drop_partitions("tick_daily_last", expired)
@@ -259,7 +267,7 @@ def compaction(store, name, now, days):
     """
     part = PARTITIONED[name][0]
     limit = day_start(as_instant(now) - timedelta(days=days)).date()
-    cold = [d for d in store.dates(name) if d < limit.isoformat()]
+    cold = [d for d in store.dates(name) if _is_before(d, limit)]
     if not cold:
         return cold
     rows = store.read_raw(name).where(F.col(part).isin(cold)).checkpoint()
@@ -289,6 +297,6 @@ def refresh_category_daily(store, now, start_offset_hours=7 * 24, end_offset_hou
         F.col("run_date").isin([d.date() for d in days])).where(window), store.read("market")).checkpoint()
     present = set(_dates(store.with_partition("category_momentum_daily", fresh), "day_date"))
     store.overwrite_partitions("category_momentum_daily", fresh)
-    stale = [d.date().isoformat() for d in days if d.date() not in present]
+    stale = [d.date().isoformat() for d in days if d.date().isoformat() not in present]
     store.drop_partitions("category_momentum_daily", stale)
     return store.read("category_momentum_daily")

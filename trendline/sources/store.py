@@ -109,7 +109,11 @@ class TableStore:
             return self.spark.read.parquet(f"{self.path('market')}/{version}")
         if name in PARTITIONED and not self.exists(name):
             return self.spark.createDataFrame([], self._stored_schema(name))
-        return self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+        if name in PARTITIONED and not self._folders(name):
+            return self.spark.createDataFrame([], self._stored_schema(name))
+        df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+        removed = self.removed_dates(name)
+        return df.where(~F.col(PARTITIONED[name][0]).cast("string").isin(sorted(removed))) if removed else df
 
     def read(self, name):
         """The table with exactly its public columns."""
@@ -118,9 +122,33 @@ class TableStore:
 
     def dates(self, name):
         """Partition dates present in a partitioned table."""
+        removed = self.removed_dates(name)
+        return [d for d in self._folders(name) if d not in removed]
+
+    def _folders(self, name):
         part = PARTITIONED[name][0]
         return [c.split("=", 1)[1] for c in self._children(self.path(name)) if c.startswith(part + "=")]
 
+    # ---------- removed dates ----------
+    def removed_dates(self, name):
+        """Dates whose rows are gone although their files may remain.
+
+        Each change adds an empty file to the table's record, named ``number.date.gone`` or
+        ``number.date.back``; a date's last entry holds.
+        """
+        last = {}
+        for entry in self._children(f"{self.root}/_removed/{name}"):
+            _, date, state = entry.split(".")[:3]
+            last[date] = state
+        return {d for d, state in last.items() if state == "gone"}
+
+    def _record(self, name, dates, state):
+        folder = f"{self.root}/_removed/{name}"
+        number = max((int(e.split(".")[0]) for e in self._children(folder)), default=0)
+        for i, date in enumerate(sorted(dates), 1):
+            fs, p = _jvm_fs(self.spark, f"{folder}/{number + i:012d}.{date}.{state}")
+            fs.create(p, False).close()
+
     # ---------- market versions ----------
     def market_version(self):
         committed = []
@@ -132,8 +160,8 @@ class TableStore:
 
     def write_market(self, df):
         """Write market (with any hidden columns) as a new version; returns its path."""
-        current = self.market_version()
-        nxt = 1 if current is None else int(current[1:]) + 1
+        tried = [int(v[1:]) for v in self._children(self.path("market")) if v.startswith("v")]
+        nxt = max(tried, default=0) + 1     # also past versions whose write failed
         path = f"{self.path('market')}/v{nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
         return path
@@ -153,6 +181,10 @@ class TableStore:
         part = PARTITIONED[name][0]
         if part not in df.columns:
             df = self.with_partition(name, df)
+        removed = self.removed_dates(name)
+        again = removed if whole_table or not removed else {
+            r[0] for r in df.select(F.col(part).cast("string").alias("d")).where(F.col("d").isin(sorted(removed)))
+            .distinct().collect()}
         order = [part, *SORT_WITHIN[name]]
         aqe = self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
         if num_partitions is None and aqe:
@@ -164,29 +196,25 @@ class TableStore:
         (spread.sortWithinPartitions(*order)
            .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole_table else "dynamic")
            .option("compression", "zstd").partitionBy(part).parquet(self.path(name)))
+        self._record(name, again, "back")
 
     def replace_table(self, name, df):
         """Replace a whole small table (the category index)."""
         df.write.mode("overwrite").parquet(self.path(name))
 
     def drop_partitions(self, name, dates):
-        """Remove whole date partitions of a table this process created.
+        """Remove whole date partitions; returns the dates removed.
 
-        Returns the dates removed. Tables the process did not create are
-        never deleted from; expired dates are reported instead.
+        Reads leave these dates out from then on, until they are written again. Their files are deleted
+        only in stores that this process created.
         """
-        if self.root not in _CREATED_HERE:
-            raise PermissionError(
-                f"{self.root} was not created by this process; remove expired partitions "
-                f"{sorted(dates)} with the storage system's own tools")
-        part = PARTITIONED[name][0]
-        removed = []
-        for d in sorted(set(str(x) for x in dates)):
-            fs, p = _jvm_fs(self.spark, f"{self.path(name)}/{part}={d}")
-            if fs.exists(p):
+        gone = sorted({str(d) for d in dates} & set(self.dates(name)))
+        self._record(name, gone, "gone")
+        if self.root in _CREATED_HERE:
+            for d in gone:
+                fs, p = _jvm_fs(self.spark, f"{self.path(name)}/{PARTITIONED[name][0]}={d}")
                 fs.delete(p, True)
-                removed.append(d)
-        return removed
+        return gone
 
     def staging(self):
         """A fresh folder for intermediate files of one job."""
