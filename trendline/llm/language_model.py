@@ -257,8 +257,9 @@ def fit(texts):
     counts = pairs.where("n = 1").select("context", "word", "n", F.lit(1.0).alias("tables")).unionByName(
         seated.select("context", "word", "n", (F.col("tables_sum") / SAMPLES).alias("tables")))
     seen = (F.col("n") - discount * F.col("tables")) / (STRENGTH + F.col("total")) / (F.col("b") * F.col("p"))
-    pairs = (counts.join(words.select(F.col("key").alias("context"), F.col("n").alias("total"), "b"), "context")
-             .join(words.select(F.col("key").alias("word"), "p"), "word").select("context", "word", seen.alias("seen")))
+    pairs = staged(counts.join(words.select(F.col("key").alias("context"), F.col("n").alias("total"), "b"), "context")
+                   .join(words.select(F.col("key").alias("word"), "p"), "word")
+                   .select("context", "word", seen.alias("seen")), "pair-probabilities")
     return PitmanYorModel(words, pairs, tokens, vocabulary, unseen or 1.0)
 
 

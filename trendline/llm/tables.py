@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from trendline.session import new_run_folder
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark, folder, name):
     """One exported table, by any path that Spark can read."""
@@ -15,11 +17,16 @@ def staged(df, name):
     """df written once as Parquet in the cluster's shared folder, and read back.
 
     Later steps then read finished files: nothing is computed twice, and a lost executor costs only its
-    own running tasks.
+    own running tasks. Shuffle files of the step are removed once it is written.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
