@@ -40,3 +40,10 @@ def rank_runs(df, run_cols=("run_at",), score_col="trend_score", tie_col="market
     ranked = ranked.withColumn(
         rank_col, (F.col("_idx") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("int"))
     return ranked.drop("_part", "_idx", "_first", "_offset")
+
+
+def top_of_run(df, n):
+    """The n highest ranks of the single run in df, found without sorting the whole run."""
+    order = [F.col("trend_score").desc(), F.col("market_uid").asc()]
+    place = F.row_number().over(Window.partitionBy("run_at").orderBy(*order))
+    return df.orderBy(*order).limit(n).withColumn("rank", place)

@@ -9,6 +9,7 @@ from trendline.functions.timeutil import as_date, as_instant, instant_lit, utc_d
 
 DAILY_COLUMNS = ["day", "category", "avg_trend_score", "avg_dvol_24h", "avg_dprice_24h"]
 INDEX_COLUMNS = ["category", "date", "momentum_7d", "avg_dvol_24h", "avg_dprice_24h"]
+INDEX_DAYS = 7
 
 
 def scores_with_current_category(scores, market):
@@ -33,17 +34,25 @@ def category_index(daily):
     one row per day, so the frame stays small at any data size.
     """
     d = daily.where(F.col("category").isNotNull()).withColumn("date", utc_date(F.col("day")))
-    w = Window.partitionBy("category").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    w = Window.partitionBy("category").orderBy(F.unix_date("date")).rangeBetween(1 - INDEX_DAYS, 0)
     return d.select("category", "date", F.avg("avg_trend_score").over(w).alias("momentum_7d"),
                     "avg_dvol_24h", "avg_dprice_24h")
 
 
-def category_momentum(index, days=7, today="2024-12-31"):
-    """Index rows with date >= today - days (days + 1 dates, no upper bound), newest first."""
+def _first_date(days, today):
     if isinstance(days, bool) or not isinstance(days, int) or not 1 <= days <= 90:
         raise ValueError(f"days must be an integer from 1 to 90, got {days!r}")
-    start = as_date(today) - timedelta(days=days)
-    return (index.where(F.col("date") >= F.lit(start))
+    return as_date(today) - timedelta(days=days)
+
+
+def first_run_needed(days, today):
+    """Earliest run time that category_momentum depends on: its first date's index looks six days back."""
+    return instant_lit(_first_date(days, today) - timedelta(days=INDEX_DAYS - 1))
+
+
+def category_momentum(index, days=7, today="2024-12-31"):
+    """Index rows with date >= today - days (days + 1 dates, no upper bound), newest first."""
+    return (index.where(F.col("date") >= F.lit(_first_date(days, today)))
             .orderBy(F.col("date").desc(), F.col("category").asc()))
 
 

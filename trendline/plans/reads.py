@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendline import DEFAULT_NOW
 from trendline.functions.timeutil import instant_lit
 from trendline.operators import integrity, reads, rollups, scoring, snapshot
-from trendline.operators.ranking import rank_runs
+from trendline.operators.ranking import rank_runs, top_of_run
 from trendline.sources.tables import read_market, read_scores, read_ticks
 
 RANKED_COLUMNS = scoring.SCORE_COLUMNS + ["rank"]
@@ -63,8 +63,8 @@ def point_in_time_run(spark, folder, at="2024-12-15 12:00:00"):
 def trending_now(spark, folder, now=DEFAULT_NOW, n=10):
     """Which n open markets are trending most right now (ranked run joined to market)."""
     market = read_market(spark, folder)
-    ranked = ranked_run(market, read_ticks(spark, folder), now, 0.0)
-    top = ranked.where(F.col("rank") <= n)
+    scored = scoring.trend_scores(snapshot.market_snapshot(market, read_ticks(spark, folder), now), now)
+    top = top_of_run(scoring.liquidity_gate(scored, 0.0), n).select(*RANKED_COLUMNS)
     return reads.with_market_details(top, market).select(*reads.TOP_COLUMNS).orderBy("rank")
 
 
@@ -105,7 +105,10 @@ def category_index(spark, folder):
 
 
 def category_momentum(spark, folder, days=7, today="2024-12-31"):
-    return rollups.category_momentum(category_index(spark, folder), days, today)
+    """The category index of the last days, from the scores of those days and the six before them."""
+    recent = read_scores(spark, folder).where(F.col("run_at") >= rollups.first_run_needed(days, today))
+    daily = rollups.category_daily(recent, read_market(spark, folder))
+    return rollups.category_momentum(rollups.category_index(daily), days, today)
 
 
 def orphan_rows(spark, folder):
@@ -145,7 +148,7 @@ def score_replay(spark, folder, start=REPLAY_START, end=REPLAY_END, step_hours=R
 def replayed_category_momentum(spark, folder, days=7, today="2024-12-31"):
     """Category momentum over a replayed score history instead of the stored one."""
     market = read_market(spark, folder)
-    history = score_replay(spark, folder)
+    history = score_replay(spark, folder).where(F.col("run_at") >= rollups.first_run_needed(days, today))
     daily = rollups.category_daily(history, market)
     return rollups.category_momentum(rollups.category_index(daily), days, today)
 
