@@ -1,6 +1,7 @@
 """Candle fetching on executors with a stand-in HTTP function."""
 
 from trendline.operators import normalize as N
+from trendline.session import new_run_folder
 from trendline.sources import feeds
 from trendline.sources.fetch import fetch_candle_responses
 
@@ -31,3 +32,12 @@ def test_fetch_lands_rows_that_ingest_reads(spark):
     assert [(t.market_uid, t.price) for t in ticks] == [("aug_1", 0.5)]
     assert [r.vendor_id for r in feeds.response_rejects(landed).join(
         landed.select("response_id", "vendor_id"), "response_id").collect()] == ["3"]
+
+
+def test_a_shared_landing_folder_returns_only_the_payload_asked_for(spark):
+    requests = spark.createDataFrame([("1", N.CANDLE_URL_TEMPLATE.replace("{market_id}", "1"))],
+                                     "vendor_id string, request_url string")
+    landing = new_run_folder(spark, "landing")
+    for payload_id in (7, 8):
+        landed = fetch_candle_responses(requests, fake_fetch, payload_id, num_tasks=1, landing=landing)
+        assert [r.payload_id for r in landed.collect()] == [payload_id]

@@ -45,6 +45,15 @@ def test_market_ingest_writes_new_versions(spark, sf001, store):
     assert store.spark.read.parquet(store.path("market_feed_rejects")).count() > 0
 
 
+def test_rejects_of_every_ingest_are_kept(spark, store):
+    # Made-up responses whose bodies are not JSON.
+    for payload_id in (1, 2):
+        payload = spark.createDataFrame([(payload_id, None, "u", 200, "[1,")], schemas.MARKET_PAYLOADS)
+        maintain.ingest_market_payloads(store, payload)
+    kept = spark.read.parquet(store.path("market_feed_rejects"))
+    assert sorted(r.payload_id for r in kept.collect()) == [1, 2]
+
+
 def test_retention_drops_whole_days_and_compaction_keeps_rows(store):
     before = store.read("price_tick").count()
     expired = maintain.retention(store, "price_tick", "2024-12-31 00:00:00", 90)

@@ -8,6 +8,7 @@ shared checkpoint folder first, which also cuts lineage if executors are
 lost mid-job.
 """
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -54,14 +55,15 @@ def _is_before(day, limit):
 
 
 def _write_rejects(store, name, rejects, batch_id):
-    (rejects.withColumn("batch_id", F.lit(str(batch_id)))
+    """Keep a batch's rejects: a named batch replaces its own earlier ones, an unnamed one replaces none."""
+    (rejects.withColumn("batch_id", F.lit(str(batch_id or uuid.uuid4().hex)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.path(name)))
 
 
 # ---------------- ingest ----------------
 
-def ingest_market_payloads(store, payloads, batch_id="batch"):
+def ingest_market_payloads(store, payloads, batch_id=None):
     """Merge accepted market records into a new market version; rejects are written aside.
 
     Returns the normalized accepted records (with vendor ids) of this batch.
@@ -109,7 +111,7 @@ def run_snapshot(store, now, lookback_hours=24):
                                               day_ticks, now, lookback_hours)
 
 
-def ingest_candle_responses(store, responses, requests=None, batch_id="batch"):
+def ingest_candle_responses(store, responses, requests=None, batch_id=None):
     """Candle responses to price_tick; unreadable responses and candles go to the reject table.
 
     ``requests`` (the candle request table) is written beside the rejects when given.

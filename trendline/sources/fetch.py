@@ -45,6 +45,7 @@ def fetch_candle_responses(requests, fetch, payload_id, num_tasks=None, landing=
     not repeatable, so the responses are landed exactly once: appended as
     Parquet under ``landing`` when given (where a file stream can pick them
     up), else pinned by an eager checkpoint. Later reads never fetch again.
+    Responses that other payloads landed in the same folder are not returned.
     """
     spark = requests.sparkSession
     n = num_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,4 +58,4 @@ def fetch_candle_responses(requests, fetch, payload_id, num_tasks=None, landing=
     if landing is None:
         return landed.checkpoint(eager=True)
     landed.write.mode("append").parquet(landing)
-    return spark.read.schema(schemas.CANDLE_RESPONSES).parquet(landing)
+    return spark.read.schema(schemas.CANDLE_RESPONSES).parquet(landing).where(F.col("payload_id") == int(payload_id))

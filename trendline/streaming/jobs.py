@@ -74,7 +74,7 @@ def _merge_keyed(store, name, updates, key, part_col):
         cond = [stored[k].eqNullSafe(keys[f"_u_{k}"]) for k in key]
         kept = stored.join(keys, cond, "left_anti")
         updates = kept.unionByName(updates.select(*stored.columns)).checkpoint()
-    (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (updates.repartition(part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
 
 
@@ -144,7 +144,7 @@ def trend_cycle_stream(spark, landing, store, checkpoint, min_liq=0.0, max_files
         run_at = batch_run_instant(batch)
         if run_at is None:
             return
-        maintain.ingest_candle_responses(store, batch, batch_id=f"epoch-{epoch_id}")
+        maintain.ingest_candle_responses(store, batch, batch_id=f"cycle-{epoch_id}")
         maintain.scoring_run(store, run_at, min_liq)
 
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now, processing_time)
