@@ -27,7 +27,8 @@ def docs(spark):
 @pytest.mark.parametrize("name,keeps_space", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_word_encoder_equals_whole_text_encoding(name, keeps_space):
     encoder = WordEncoder(tokenizer_path(name), keeps_space)
-    for text in ODD_TEXTS + ["it's a. test ,  x  y", "a \n b", " a", "a ", "  "]:
+    for text in ODD_TEXTS + ["it's a. test ,  x  y", "a \n b", " a", "a ", "  ", "Word, word. été! İ, don't; ...?", "a | b|c ||",
+                             "\u05e9\u05c1, \ufb2a, e\u0301, 5, x.\nY, , ."]:
         assert encoder(text).tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
