@@ -66,6 +66,26 @@ def test_retention_drops_whole_days_and_compaction_keeps_rows(store):
     assert before >= len(rows)
 
 
+def test_compaction_splits_a_day_between_markets_and_runs_once(spark, store):
+    # One made-up day of many markets, small enough ranges to need several files.
+    day = spark.range(4_000).selectExpr("concat('aug_', lpad(id % 400, 4, '0')) AS market_uid",
+                                        "timestamp'2024-10-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) AS ts")
+    like = store.read_raw("price_tick").limit(0)
+    store.overwrite_partitions("price_tick", like.drop("tick_date").unionByName(day, allowMissingColumns=True))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert "2024-10-01" in maintain.compaction(store, "price_tick", "2024-12-31 00:00:00", 7)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = (store.read_raw("price_tick").where("tick_date = date'2024-10-01'").groupBy(F.input_file_name())
+             .agg(F.min("market_uid").alias("low"), F.max("market_uid").alias("high")).orderBy("low", "high").collect())
+    assert len(files) > 1 and all(a["high"] <= b["low"] for a, b in zip(files, files[1:]))
+    assert maintain.compaction(store, "price_tick", "2024-12-31 00:00:00", 7) == []
+    store.overwrite_partitions("price_tick", store.read_raw("price_tick").where("tick_date = date'2024-10-01'")
+                               .checkpoint())
+    assert maintain.compaction(store, "price_tick", "2024-12-31 00:00:00", 7) == ["2024-10-01"]
+
+
 def test_upkeep_works_in_a_reopened_store(spark, store, monkeypatch):
     monkeypatch.setattr("trendline.sources.store._CREATED_HERE", set())     # as another process sees it
     again = TableStore(spark, store.root)

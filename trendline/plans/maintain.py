@@ -265,15 +265,19 @@ def retention(store, name, now, days):
 def compaction(store, name, now, days):
     """Rewrite date partitions wholly before now - days into few files sorted by market and time.
 
-    Rows do not change; recent partitions are not touched.
+    Rows do not change. Recent partitions are not touched, nor are those unchanged since they were last
+    compacted. Returns the dates rewritten.
     """
     part = PARTITIONED[name][0]
     limit = day_start(as_instant(now) - timedelta(days=days)).date()
     cold = [d for d in store.dates(name) if _is_before(d, limit)]
+    compact = store.compact_dates(name, cold)
+    cold = [d for d in cold if d not in compact]
     if not cold:
         return cold
     rows = store.read_raw(name).where(F.col(part).isin(cold)).checkpoint()
     store.overwrite_partitions(name, rows)
+    store.record_compact(name, cold)
     return cold
 
 

@@ -23,6 +23,7 @@ over many files rather than one task.
 """
 
 import uuid
+from hashlib import md5
 
 from pyspark.sql import functions as F
 
@@ -149,6 +150,22 @@ class TableStore:
             fs, p = _jvm_fs(self.spark, f"{folder}/{number + i:012d}.{date}.{state}")
             fs.create(p, False).close()
 
+    # ---------- compact dates ----------
+    def compact_dates(self, name, dates):
+        """Those of dates whose files are still the ones that compaction wrote."""
+        known = set(self._children(f"{self.root}/_compact/{name}"))
+        return {d for d in dates if self._files_mark(name, d) in known}
+
+    def record_compact(self, name, dates):
+        """Note that the present files of dates are compact; any later write gives a date new files."""
+        for date in dates:
+            fs, p = _jvm_fs(self.spark, f"{self.root}/_compact/{name}/{self._files_mark(name, date)}")
+            fs.create(p, True).close()
+
+    def _files_mark(self, name, date):
+        files = self._children(f"{self.path(name)}/{PARTITIONED[name][0]}={date}")
+        return f"{date}.{md5(' '.join(sorted(files)).encode()).hexdigest()}"
+
     # ---------- market versions ----------
     def market_version(self):
         committed = []
@@ -186,13 +203,9 @@ class TableStore:
             r[0] for r in df.select(F.col(part).cast("string").alias("d")).where(F.col("d").isin(sorted(removed)))
             .distinct().collect()}
         order = [part, *SORT_WITHIN[name]]
-        aqe = self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-        if num_partitions is None and aqe:
-            # AQE splits a large date into advisory-sized tasks and packs small dates together.
-            spread = df.hint("rebalance", part)
-        else:
-            n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            spread = df.repartitionByRange(n, *order)
+        # Ranges of (date, market, time): a large date is split between markets. Without a fixed number,
+        # AQE joins small neighbouring ranges.
+        spread = df.repartitionByRange(*([num_partitions] if num_partitions else []), *order)
         (spread.sortWithinPartitions(*order)
            .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole_table else "dynamic")
            .option("compression", "zstd").partitionBy(part).parquet(self.path(name)))
