@@ -52,10 +52,29 @@ def test_long_texts_are_cut_between_words(monkeypatch, texts):
 
 def test_reseating_follows_the_restaurant_process():
     n, discount, opening = 40_000, 0.6, 0.5
-    sizes, starts = language_model.reseat(np.full(n, 2), np.arange(n), np.full(n, opening), discount,
-                                          np.arange(n, dtype=np.uint64), steps=6)
-    alone = (np.diff(np.append(starts, len(sizes))) == 2).mean()
-    assert sizes.sum() == 2 * n and alone == pytest.approx(opening / (opening + 1 - discount), abs=0.01)
+    tables = language_model.draw_tables(np.full(n, 2), np.full(n, opening), discount, np.arange(n, dtype=np.uint64))
+    alone = (tables == 2).mean()
+    assert set(tables) == {1, 2} and alone == pytest.approx(opening / (opening + 1 - discount), abs=0.01)
+
+
+@pytest.mark.parametrize("discount", [0.3, 0.6, 0.85])
+@pytest.mark.parametrize("customers", [5, 100, 2000])
+@pytest.mark.parametrize("opening", [0.01, 3.0, 50.0, 900.0])
+def test_every_customer_is_reseated(discount, customers, opening):
+    weights, tables = np.full(customers + 1, -np.inf), np.arange(customers + 1)
+    weights[1] = 0.0
+    for n in range(1, customers):
+        joined = weights + np.log(np.maximum(n - discount * tables, 1e-300))
+        weights = np.logaddexp(joined, np.append(-np.inf, weights[:-1]))
+    weights += tables * np.log(opening)
+    shares = np.exp(weights - weights.max())
+    shares /= shares.sum()
+    mean = shares @ tables
+    deviation = math.sqrt(shares @ (tables - mean) ** 2)
+    drawn = language_model.draw_tables(np.full(4000, customers), np.full(4000, opening), discount,
+                                       np.arange(1, 4001, dtype=np.uint64))
+    assert drawn.mean() == pytest.approx(mean, rel=0.04)
+    assert drawn.std() == pytest.approx(deviation, rel=0.1, abs=0.05)
 
 
 def test_empty_table(spark):

@@ -2,8 +2,8 @@
 
 Each word is a context with a Chinese restaurant of its own, where the words that follow it are the
 dishes. All these restaurants share one parent, whose customers are their tables, and the parent's base
-gives every word, and all unseen words together, the same probability. Gibbs sampling seats the
-customers; the predictive probabilities of every restaurant are averaged over the last samples.
+gives every word, and all unseen words together, the same probability. Gibbs sampling seats all
+customers anew in each sweep; the predictive probabilities of every restaurant are averaged over the last samples.
 
 Words and pairs are 64-bit hashes in tables that grow with the corpus and never leave the executors.
 A pair seen once has one table whatever happens, so only repeated pairs are sampled. The probability of
@@ -13,6 +13,8 @@ leaves to it. A text's score therefore needs one lookup for each of its words an
 A text ends with an end mark, which is also the context of its first word. Null texts count as empty.
 """
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -23,8 +25,10 @@ from trendline.llm.tables import id_remainder, read_table, record_batch, staged
 END = np.uint64(0x9E3779B97F4A7C15)
 BYTES_AT_ONCE = 4_000_000
 STRENGTH = 1.0
-#: Sampling sweeps: those left out of the averages, those averaged, and customers reseated per dish in each.
-BURN_IN, SAMPLES, RESEATED = 1, 2, 4
+#: Sampling sweeps: those left out of the averages and those averaged.
+BURN_IN, SAMPLES = 1, 2
+#: Customers of a dish up to which its tables are drawn from their exact distribution.
+EXACT = 128
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _random = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
@@ -129,59 +133,89 @@ def _document_entries(batches):
                                             context, words[at].view(np.int64), n])
 
 
-def reseat(sizes, starts, opening, discount, keys, steps=RESEATED):
-    """Gibbs steps at many dishes at once: each time one random customer of a dish leaves and sits again.
-
-    sizes holds the customers of each table, dish after dish, and starts where each dish begins. A customer
-    joins a table with weight size - discount, or opens one with the dish's weight in opening. keys make
-    the random numbers, so a repeated task seats alike. Returns the new (sizes, starts).
+@lru_cache
+def seating_weights(discount):
+    """Row n: log of the summed weights of all seatings of n customers at 1, 2, ... tables, up to EXACT customers."""
+    rows = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    rows[1, 1] = 0.0
+    tables = np.arange(1, EXACT + 1)
+    for n in range(1, EXACT):
+        joining = np.log(np.maximum(n - discount * tables, 1e-300))
+        rows[n + 1, 1:] = np.logaddexp(rows[n, 1:] + joining, rows[n, :-1])
+    return rows
+
+
+def table_moments(customers, opening, discount):
+    """Mean and variance of the number of tables of dishes with many customers, by saddle point."""
+    wanted, x = np.log(customers / opening), np.full(len(customers), -50.0)
+    for _ in range(50):
+        share = 1 / (1 + np.exp(-np.clip(x, -700, 700)))
+        step = wanted + np.logaddexp(0, -x) - (1 - discount) * np.logaddexp(0, x)
+        x = x + step / (1 - discount * share)
+    odds = np.exp(np.minimum(x, 300))
+    spread = 1 + (1 - discount) * odds
+    tables = opening / discount * -np.expm1(-discount * np.logaddexp(0, x))
+    mean = tables + (1 - discount) ** 2 * (odds / spread) * ((1 + odds) / spread)
+    return np.clip(mean, 1, customers), np.maximum(tables - customers / spread, 0)
+
+
+def draw_tables(customers, opening, discount, keys):
+    """A number of tables for each dish, all of its customers seated anew.
+
+    t tables have the weight opening ** t times that of all seatings at t tables. Up to EXACT customers the
+    draw is from these weights; above, from a binomial distribution with their mean and variance. keys make
+    the random numbers, so a repeated task seats alike.
     """
-    tables = np.diff(np.append(starts, len(sizes)))
-    customers = np.add.reduceat(sizes, starts)
-    slots = tables + np.minimum(steps, customers - tables)      # room for the tables that may open
-    first = np.cumsum(slots) - slots
-    seats = np.zeros(slots.sum(), np.int64)
-    seats[np.arange(len(sizes)) + np.repeat(first - starts, tables)] = sizes
-
-    def chosen(weights, share):
-        ends = np.cumsum(weights)
-        found = np.searchsorted(ends, ends[first] - weights[first] + share, "right")
-        return np.clip(found, first, first + slots - 1)
-
-    for step in range(steps):
-        leaving, joining = (_mixed(keys, np.full(len(keys), 2 * step + i)) / 2.0 ** 64 for i in (1, 2))
-        seats[chosen(seats, np.minimum((leaving * customers).astype(np.int64), customers - 1))] -= 1
-        weights = np.where(seats > 0, seats - discount, 0.0)
-        taken = np.add.reduceat(weights, first)
-        share = joining * (taken + opening)
-        free = np.minimum.reduceat(np.where(seats == 0, np.arange(len(seats)), len(seats)), first)
-        seats[np.where(share >= taken, free, chosen(weights, share))] += 1
-    kept = np.add.reduceat((seats > 0).astype(np.int64), first)
-    return seats[seats > 0], np.cumsum(kept) - kept
+    drawn = np.ones(len(customers), np.int64)
+    chance = _mixed(keys) / 2.0 ** 64
+    small = np.flatnonzero(customers <= EXACT)
+    order = small[np.argsort(customers[small], kind="stable")]
+    for rows in np.split(order, np.flatnonzero(np.diff(customers[order])) + 1):
+        for at in range(0, len(rows), 10_000):
+            part = rows[at:at + 10_000]
+            n = int(customers[part[0]])
+            weights = seating_weights(discount)[n, 1:n + 1] + np.log(opening[part])[:, None] * np.arange(1, n + 1)
+            ends = np.exp(weights - weights.max(1, keepdims=True)).cumsum(1)
+            drawn[part] += (ends[:, :-1] <= chance[part, None] * ends[:, -1:]).sum(1)
+    large = np.flatnonzero(customers > EXACT)
+    more, variance = table_moments(customers[large].astype(float), opening[large], discount)
+    more = np.maximum(more - 1, 1e-12)
+    trials = np.ceil(more / np.clip(1 - variance / more, 1e-6, 1)).astype(np.int64)
+    for at, count, share in zip(large.tolist(), trials.tolist(), (more / trials).tolist()):
+        drawn[at] += np.random.default_rng(int(keys[at])).binomial(count, min(1.0, share))
+    return np.minimum(drawn, customers)
+
+
+def _weight_noise(shape, keys):
+    """Gamma variables of the given shapes over their means, by the cube of a normal one."""
+    first, second = ((_mixed(keys, np.full(len(keys), i)) + 0.5) / 2.0 ** 64 for i in (1, 2))
+    normal = np.sqrt(-2 * np.log(np.clip(first, 1e-18, 1))) * np.cos(2 * np.pi * second)
+    return np.maximum(1 - 1 / (9 * shape) + normal / (3 * np.sqrt(shape)), 1e-3) ** 3
 
 
 def _reseated(rows, discount, sweep):
-    """rows (context, word, n, tables, tables_sum, opening) after one sweep, without opening."""
-    names = ["context", "word", "n", "tables", "tables_sum"]
+    """rows (context, word, n, tables_sum, followers, p) with new tables after one sweep, without the last two.
+
+    Given a gamma variable for each context, its dishes are independent, so all can be drawn at once.
+    """
+    names = ["context", "word", "n"]
 
     def run(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tables = batch.column("tables")
-            starts = tables.offsets.to_numpy()[:-1].astype(np.int64)
-            sizes = tables.flatten().to_numpy()
-            keys = _mixed(batch.column("context").to_numpy(), batch.column("word").to_numpy(),
-                          np.full(batch.num_rows, sweep))
-            sizes, starts = reseat(sizes, starts - starts[0], batch.column("opening").to_numpy(), discount, keys)
-            ends = np.append(starts, len(sizes)).astype(np.int32)
-            total = batch.column("tables_sum").to_numpy() + (np.diff(ends) if sweep >= BURN_IN else 0)
+            context, word, n, total, followers, p = (
+                batch.column(c).to_numpy() for c in (*names, "tables_sum", "followers", "p"))
+            sweeps = np.full(batch.num_rows, sweep)
+            opening = (STRENGTH + discount * followers) * p * _weight_noise(
+                STRENGTH / discount + followers, _mixed(context, sweeps))
+            tables = draw_tables(n, opening, discount, _mixed(context, word, sweeps))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names[:3]), pa.ListArray.from_arrays(pa.array(ends), pa.array(sizes)),
-                 pa.array(total, pa.int64())], names=names)
+                [*(batch.column(c) for c in names), pa.array(tables),
+                 pa.array(total + (tables if sweep >= BURN_IN else 0))], names=[*names, "tables", "tables_sum"])
 
-    return rows.select(*names, "opening").mapInArrow(
-        run, "context long, word long, n long, tables array<long>, tables_sum long")
+    return rows.select(*names, "tables_sum", "followers", "p").mapInArrow(
+        run, "context long, word long, n long, tables long, tables_sum long")
 
 
 def _discount(once, twice):
@@ -216,10 +250,12 @@ def fit(texts):
     words = staged(_by_word(pairs, n=(zero, F.col("n")), followers=(single, zero), uses=(zero, single)), "words")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), zero), F.count("key")).first()
     discount = _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    seated = pairs.where("n > 1").select("*", F.array("n").alias("tables"), F.lit(0).cast("long").alias("tables_sum"))
-    samples, unseen = [], 0.0
+    # n customers take about n ** discount tables where every table is new; half of that is close for most pairs
+    start = F.greatest(F.lit(1), F.round(F.pow("n", F.lit(discount)) / 2)).cast("long")
+    seated = pairs.where("n > 1").select("*", start.alias("tables"), F.lit(0).cast("long").alias("tables_sum"))
+    samples, unseen, seats = [], 0.0, vocabulary
     for sweep in range(BURN_IN + SAMPLES):
-        tables = F.size("tables")
+        tables = F.col("tables")
         repeated = _by_word(seated, more_followers=(tables, zero), more_uses=(zero, tables))
         now = words.join(repeated, "key", "left").select(
             F.col("key").alias("word"), zero.cast("long").alias("context"), zero.cast("long").alias("tables_sum"),
@@ -227,9 +263,9 @@ def fit(texts):
             (F.col("uses") + F.coalesce("more_uses", zero)).alias("n"))
         now = staged(now, "parent-customers")
         parent_discount = _discount(*now.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-        opening = (STRENGTH + parent_discount * vocabulary) / (vocabulary + 1)
-        parent = staged(_reseated(now.where("n > 1").withColumns({"tables": F.array("n"), "opening": F.lit(opening)}),
-                                  parent_discount, sweep).select("word", F.size("tables").alias("seats")), "parent")
+        parent = staged(_reseated(now.where("n > 1").withColumns(
+            {"followers": F.lit(seats).cast("long"), "p": F.lit(1 / (vocabulary + 1))}),
+            parent_discount, sweep).select("word", F.col("tables").alias("seats")), "parent")
         now = now.join(parent, "word", "left").withColumn("seats", F.coalesce("seats", F.lit(1)))
         customers, seats = now.agg(F.coalesce(F.sum("n"), zero), F.coalesce(F.sum("seats"), zero)).first()
         base = (STRENGTH + parent_discount * seats) / (vocabulary + 1)
@@ -238,13 +274,12 @@ def fit(texts):
         if sweep >= BURN_IN:
             samples.append(now)
             unseen += base / (STRENGTH + customers) / SAMPLES
-        opening = (STRENGTH + discount * F.col("followers")) * F.col("p")
         seated = staged(_reseated(
             seated.join(now.select(F.col("word").alias("context"), "followers"), "context")
-            .join(now.select("word", "p"), "word").withColumn("opening", opening), discount, sweep), "seated")
+            .join(now.select("word", "p"), "word"), discount, sweep), "seated")
         # the sampled tables of a pair and the followers of its context must be of one seating
         if sweep >= BURN_IN:
-            followers = _by_word(seated, more=(F.size("tables"), zero))
+            followers = _by_word(seated, more=(tables, zero))
             samples[-1] = (now.select("word", "p").join(words.withColumnRenamed("key", "word"), "word")
                            .join(followers.withColumnRenamed("key", "word"), "word", "left")
                            .select("word", "n", "p", (F.col("followers") + F.coalesce("more", zero)).alias("followers")))
