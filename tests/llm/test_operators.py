@@ -70,6 +70,14 @@ def test_odd_documents_pass_every_stage(spark, docs):
         assert stage(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rng = random.Random(4)
+    a, b, c = (" ".join(str(rng.random()) for _ in range(50)) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (3, b), (4, c)], "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, a), (1, b), (4, c)])
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     sized = spark.createDataFrame([(i, rng.choice(["a", "b", "c", None]), rng.randrange(50)) for i in range(900)],

@@ -124,24 +124,26 @@ def _compare(max_bits):
 
 
 def groups(prints):
-    """(print, component) for each distinct fingerprint; prints has (print, first), first being its id.
+    """(print, component, kept) for each distinct fingerprint; prints has (print, first), first being its id.
 
-    component is the smallest id reachable over links of at most MAX_BITS bits.
+    component is the smallest id reachable over links of at most MAX_BITS bits, kept the fingerprint that has
+    it. Fingerprints with equal ids are told apart, so they form one group only if links join them.
     """
     replicas = prints.select("print").mapInArrow(_replicate, "anchor long, print long")
     blocks = comparison_blocks(replicas, "anchor", "print", "print")
     links = blocks.mapInArrow(_compare(MAX_BITS), "a long, b long").distinct()
-    first = prints.withColumnRenamed("first", "id")
+    first = prints.select("print", F.struct("first", "print").alias("id"))
     named = (links.join(first.select(F.col("print").alias("a"), F.col("id").alias("ida")), "a")
              .join(first.select(F.col("print").alias("b"), F.col("id").alias("idb")), "b")
              .select(F.col("ida").alias("a"), F.col("idb").alias("b")))
-    found = components(named).withColumnRenamed("node", "first")
-    return (prints.join(found, "first", "left")
-            .select("print", F.coalesce("component", "first").alias("component")))
+    found = components(named).withColumnRenamed("node", "id")
+    smallest = F.coalesce("component", "id")
+    return (first.join(found, "id", "left")
+            .select("print", smallest["first"].alias("component"), smallest["print"].alias("kept")))
 
 
 def _grouped(docs, shingle_words):
-    """(doc_id, print, component) per row of docs."""
+    """(doc_id, print, component, kept) per row of docs."""
     printed = staged(docs.select("doc_id", fingerprint_column(shingle_words)("text").alias("print")), "fingerprints")
     prints = staged(printed.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("first")),
                     "distinct-fingerprints")
@@ -151,15 +153,18 @@ def _grouped(docs, shingle_words):
 def keep_one_of_each_group(docs, shingle_words=SHINGLE_WORDS):
     """The rows of docs that stay after near-duplicates go: one per group, the one with the smallest id.
 
-    All columns are unchanged. Of rows that repeat an id one stays; rows with a null id always stay, as
-    nothing can name them.
+    All columns are unchanged. Rows that share an id but not a group are different documents. Rows with a
+    null id always stay, as nothing can name them.
     """
-    kept = _grouped(docs, shingle_words).where("doc_id = component").select("doc_id").distinct()
+    kept = staged(_grouped(docs, shingle_words).where("doc_id = component and print = kept")
+                  .select("doc_id", "print").distinct(), "kept-documents")
     named = docs.where(docs["doc_id"].isNotNull())
-    stay = named.join(kept, "doc_id", "left_semi").select(docs.columns)
+    stay = named.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
     repeated = stay.groupBy("doc_id").count().where("count > 1").select("doc_id")
     single = stay.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    one = stay.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    one = (stay.join(repeated, "doc_id", "left_semi")
+           .select(F.struct(*docs.columns).alias("row"), "doc_id", fingerprint_column(shingle_words)("text").alias("print"))
+           .join(kept, ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id", "print"]).select("row.*"))
     return single.unionByName(one).unionByName(docs.where(docs["doc_id"].isNull()))
 
 
