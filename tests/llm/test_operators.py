@@ -78,6 +78,16 @@ def test_different_texts_with_one_id_all_stay(spark):
     assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, a), (1, b), (4, c)])
 
 
+def test_mixed_documents_stay_whole(spark):
+    rng = random.Random(5)
+    texts = {i: " ".join(["word"] * rng.randrange(1, 90)) for i in range(120)}
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in texts.items()], "doc_id long, text string, source string")
+    rows = mixing.mixed_documents(docs).collect()
+    assert rows and all(r.text == texts[r.doc_id] for r in rows)
+    words = sum(len(t.split()) for t in texts.values())
+    assert abs(sum(len(r.text.split()) for r in rows) - 1.5 * words) <= 3 * 46
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     sized = spark.createDataFrame([(i, rng.choice(["a", "b", "c", None]), rng.randrange(50)) for i in range(900)],

@@ -62,12 +62,13 @@ def moment(demand, start, end):
     return F.when(area <= 0, F.lit(0.0)).otherwise(2 * area / (start + F.sqrt(start * start + 2 * rise * area)))
 
 
-def mix(sized, schedules=SCHEDULES, share=SHARE, repeats=REPEATS):
+def mix(sized, schedules=SCHEDULES, share=SHARE, repeats=REPEATS, whole=False):
     """What the mix takes of each row of sized (row_id, source, size).
 
     Returns those columns with source_size, target, taken (words, repeats counted) and passes: for every
     pass that reaches the row, the words it takes and its moment in training. At the end of a source's
-    demand one document is taken in part, so that a source gives its target to the word. The queue order
+    demand one document is taken in part, so that a source gives its target to the word. With whole, that
+    document is taken or left as a whole, whichever is nearer, unless it alone exceeds the target. The queue order
     is a hash of row_id, hence the same in every run. Rows of one source are dealt over QUEUE_PARTS parts
     whose sums are added first, so a source that holds most rows is still spread over many tasks.
     """
@@ -87,7 +88,10 @@ def mix(sized, schedules=SCHEDULES, share=SHARE, repeats=REPEATS):
     passes = []
     for n in range(repeats):
         at = F.col("_at") + n * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - at)).cast("long")
+        left = F.round("target").cast("long") - at
+        words = F.greatest(F.lit(0), F.least(F.col("size"), left)).cast("long")
+        if whole:
+            words = F.when(F.col("size") > F.round("target"), words).when(2 * left >= F.col("size"), F.col("size")).otherwise(0)
         passes.append(F.struct(words.alias("words"), moment(at / F.col("target"), F.col("start"), F.col("end"))
                                .alias("moment")))
     placed = placed.withColumn("passes", F.filter(F.array(*passes), lambda p: p["words"] > 0))
@@ -104,14 +108,14 @@ def first_words(text, n):
 def mixed_documents(docs):
     """The training mix of docs, all columns kept: documents repeated or left out, in training order.
 
-    A document that a source's demand reaches only in part is cut after the words taken. Texts without
-    words take no part in a mix. Rows with equal ids and sources share one place in the queue.
+    Documents stay whole; only one that alone exceeds its source's target is cut after the words taken.
+    Texts without words take no part in a mix. Rows with equal ids and sources share one place in the queue.
     """
     size = word_count(docs["text"])
     names = docs.columns
     sized = staged(docs.select(F.col("doc_id").alias("row_id"), "source", size.alias("size"))
                    .groupBy("row_id", "source").agg(F.max("size").alias("size")), "document-sizes")
-    plan = (mix(sized).where("taken > 0")
+    plan = (mix(sized, whole=True).where("taken > 0")
             .select(F.col("row_id").alias("_id"), F.col("source").alias("_of"), F.explode("passes").alias("_pass")))
     joined = docs.join(plan, F.expr("doc_id <=> _id and source <=> _of"))
     part = F.col("_pass.words") < word_count(F.col("text"))
