@@ -78,6 +78,12 @@ def test_different_texts_with_one_id_all_stay(spark):
     assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, a), (1, b), (4, c)])
 
 
+def test_unlabelled_documents_with_letters_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    known = language_id.keep_identified(spark, unlabelled, unlabelled)
+    assert {r.doc_id for r in known.collect()} == {3, 4, 6, 7, 8, 9, 10}
+
+
 def test_mixed_documents_stay_whole(spark):
     rng = random.Random(5)
     texts = {i: " ".join(["word"] * rng.randrange(1, 90)) for i in range(120)}

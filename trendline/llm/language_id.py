@@ -164,9 +164,12 @@ def predictor(spark, model):
 def keep_identified(spark, docs, training):
     """The rows of docs, all columns unchanged, whose language can be told; the rest are rejected.
 
-    Rejected are null texts, texts without any letter and, when training holds no labelled row, all.
+    Rejected are null texts and texts without any letter, also when training holds no labelled row.
     """
-    predict = predictor(spark, fit(training))
+    model = fit(training)
+    if model is None:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    predict = predictor(spark, model)
     return docs.where(predict(docs["text"])["lang_pred"] != UNDETERMINED)
 
 
