@@ -72,3 +72,46 @@ def test_search_folds_case_per_character(spark):
         if name != "question":
             market = market.withColumn(name, F.lit(None).cast(schemas.MARKET[name].dataType))
     assert [search_markets(market, q).count() for q in ("οδοσ", "istanbul", "cup")] == [1, 1, 0]
+
+
+@pytest.fixture()
+def latest(spark):
+    """Two made-up runs; in the later one ranks are stale, missing or of a market that is gone."""
+    rows = [("a", "2024-12-30 00:00:00", 99.0, 1, 0.9), ("a", "2024-12-31 00:00:00", 10.0, 1, -0.2),
+            ("b", "2024-12-31 00:00:00", 90.0, 2, 0.5), ("c", "2024-12-31 00:00:00", 95.0, None, None),
+            ("d", "2024-12-31 00:00:00", 80.0, 3, 0.1), ("gone", "2024-12-31 00:00:00", 70.0, 4, 0.7)]
+    scores = spark.createDataFrame([], schemas.TREND_SCORE).unionByName(
+        spark.createDataFrame(rows, "market_uid string, run_at string, trend_score double, rank int, dprice_24h double")
+        .withColumns({"run_at": F.col("run_at").cast("timestamp"), "category": F.lit("at first write")}),
+        allowMissingColumns=True)
+    markets = [("a", "sports"), ("b", "sports"), ("c", "politics"), ("d", None)]
+    market = spark.createDataFrame([], schemas.MARKET).unionByName(
+        spark.createDataFrame(markets, "market_uid string, category string").withColumn("question", F.upper("market_uid")),
+        allowMissingColumns=True)
+    return scores, market
+
+
+def uids(df):
+    return [r["market_uid"] for r in df.collect()]
+
+
+def test_latest_run_scores_are_those_of_known_markets(latest):
+    rows = {r["market_uid"]: r for r in reads.latest_run_scores(*latest).collect()}
+    assert set(rows) == {"a", "b", "c", "d"}
+    assert rows["a"]["trend_score"] == 10.0 and rows["a"]["category"] == "sports" and rows["a"]["market"] == "A"
+
+
+def test_top_trends_follow_stored_ranks(latest):
+    assert uids(reads.top_trends(*latest)) == ["a", "b", "d", "c"]          # stale ranks count, missing ones come last
+    assert uids(reads.top_trends(*latest, n=2)) == ["a", "b"]
+    assert uids(reads.top_trends(*latest, category="politics")) == ["c"]
+
+
+def test_category_leaders_per_current_category(latest):
+    rows = reads.category_leaders(*latest, per_category=1).collect()
+    assert {(r["category"], r["place"], r["market_uid"]) for r in rows} == {("sports", 1, "a"), ("politics", 1, "c")}
+
+
+def test_market_movers_by_absolute_change(latest):
+    rows = reads.market_movers(*latest).collect()
+    assert {(r["category"], r["place"], r["market_uid"]) for r in rows} == {("sports", 1, "b"), ("sports", 2, "a")}

@@ -43,14 +43,24 @@ def instant_lit(instant) -> Column:
     return F.timestamp_micros(F.lit(micros(instant)))
 
 
+def whole_steps(ts: Column, step: int) -> Column:
+    """How many whole steps of so many microseconds lie between 1970 and ts, rounded down; exact for any instant."""
+    micros_of = F.unix_micros(ts)
+    return F.call_function("div", micros_of - F.pmod(micros_of, F.lit(step)), F.lit(step))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    return F.timestamp_micros(whole_steps(ts, MICROS_PER_HOUR) * F.lit(MICROS_PER_HOUR))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(whole_steps(ts, MICROS_PER_DAY).cast("int"))
 
 
 def utc_day_start(ts: Column) -> Column:
     """Start of the UTC day holding ts, as a timestamp (a one-day time bucket)."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY))
+    return F.timestamp_micros(whole_steps(ts, MICROS_PER_DAY) * F.lit(MICROS_PER_DAY))
 
 
 def day_start(instant) -> datetime:

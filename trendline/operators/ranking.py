@@ -42,6 +42,26 @@ def rank_runs(df, run_cols=("run_at",), score_col="trend_score", tie_col="market
     return ranked.drop("_part", "_idx", "_first", "_offset")
 
 
+def mean_ranks(df, groups, value_col, rank_col):
+    """Add ``rank_col``: the rank of value_col within its group, least first, equal values sharing their mean rank.
+
+    Equal values are counted first, with a map-side partial step. The distinct values are then numbered in
+    ranges, so that a large group spreads over many tasks, and joined back.
+    """
+    counts = df.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    order = [*groups, value_col]
+    staged = (counts.repartitionByRange(_partitions(df.sparkSession, None), *order)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = staged.groupBy("_part", *groups).agg(F.sum("_n").alias("_n")).select(
+        "_part", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part", *groups).orderBy(value_col)
+    # offsets has one row per (partition, group) present: bounded by partitions + groups.
+    ranks = (staged.withColumn("_upto", F.sum("_n").over(within)).join(F.broadcast(offsets), ["_part", *groups])
+             .select(*order, (F.col("_offset") + F.col("_upto") - (F.col("_n") - 1) / 2).alias(rank_col)))
+    return df.join(ranks, order)
+
+
 def top_of_run(df, n):
     """The n highest ranks of the single run in df, found without sorting the whole run."""
     order = [F.col("trend_score").desc(), F.col("market_uid").asc()]

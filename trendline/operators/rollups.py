@@ -39,6 +39,21 @@ def category_index(daily):
                     "avg_dvol_24h", "avg_dprice_24h")
 
 
+def daily_bars(ticks):
+    """One price bar per market and UTC day: first, greatest, least and last price, summed volume, last liquidity.
+
+    NULL, NaN and infinite measures are skipped, each measure on its own; ticks counts every row.
+    """
+    price, volume, liquidity = (F.when(F.abs(c) < F.lit(float("inf")), F.col(c))
+                                for c in ("price", "volume_24h", "liquidity"))
+    priced = F.when(price.isNotNull(), F.col("ts"))
+    return ticks.groupBy("market_uid", utc_date(F.col("ts")).alias("day")).agg(
+        F.min_by(price, priced).alias("open"), F.max(price).alias("high"), F.min(price).alias("low"),
+        F.max_by(price, priced).alias("close"), F.sum(volume).alias("volume"),
+        F.max_by(liquidity, F.when(liquidity.isNotNull(), F.col("ts"))).alias("liquidity"),
+        F.count(F.lit(1)).alias("ticks"))
+
+
 def _first_date(days, today):
     if isinstance(days, bool) or not isinstance(days, int) or not 1 <= days <= 90:
         raise ValueError(f"days must be an integer from 1 to 90, got {days!r}")

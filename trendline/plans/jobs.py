@@ -83,11 +83,24 @@ def scoring_run(spark, folder, now=DEFAULT_NOW, min_liq=0.0):
 def trend_cycle(spark, folder, now=DEFAULT_NOW, min_liq=0.0):
     """Market ingest, then candle ingest, then a scoring run at now."""
     store = new_store(spark, "trend_cycle", folder, ("market", "price_tick", "trend_score"))
-    payloads = read_market_payloads(spark, folder)
-    normalized = maintain.ingest_market_payloads(store, payloads)
-    maintain.ingest_candle_responses(store, read_candle_responses(spark, folder),
-                                     requests=N.candle_requests(normalized))
-    return maintain.scoring_run(store, now, min_liq)
+    return maintain.trend_cycle(store, read_market_payloads(spark, folder), read_candle_responses(spark, folder),
+                                now, min_liq)
+
+
+def rebuild_from_feeds(spark, folder, step_minutes=30):
+    """The score history that a cycle every step_minutes would have written into an empty store."""
+    store = new_store(spark, "rebuild_from_feeds")
+    maintain.rebuild_from_feeds(store, read_market_payloads(spark, folder), read_candle_responses(spark, folder),
+                                step_minutes)
+    return store.read("trend_score").select(*scoring.SCORE_COLUMNS, "rank")
+
+
+def daily_bars(spark, folder, now=DEFAULT_NOW, days=90):
+    """One price bar per market and day, still there after ticks older than ``days`` were removed."""
+    store = new_store(spark, "daily_bars", folder, ("price_tick",))
+    maintain.refresh_daily_bars(store)
+    maintain.retention(store, "price_tick", now, days)
+    return store.read("daily_bars")
 
 
 def rerank_runs(spark, folder):

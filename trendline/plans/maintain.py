@@ -14,13 +14,12 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from trendline import schemas
-from trendline.functions.timeutil import as_instant, day_start, instant_lit, utc_date
+from trendline.functions.timeutil import EPOCH, as_instant, day_start, instant_lit, micros, utc_date
 from trendline.operators import merge as M
 from trendline.operators import normalize as N
 from trendline.operators import replay, rollups, scoring, snapshot
 from trendline.operators.ranking import rank_runs
 from trendline.sources import feeds
-from trendline.sources.store import PARTITIONED
 from trendline.sources.tables import read_table
 
 SCORE_COLUMNS = schemas.columns(schemas.TREND_SCORE)
@@ -64,15 +63,17 @@ def _write_rejects(store, name, rejects, batch_id):
 # ---------------- ingest ----------------
 
 def ingest_market_payloads(store, payloads, batch_id=None):
-    """Merge accepted market records into a new market version; rejects are written aside.
+    """Merge accepted market records into the market buckets they touch; rejects are written aside.
 
     Returns the normalized accepted records (with vendor ids) of this batch.
     """
     classified = N.classify_markets(feeds.market_records_with_rejects(payloads)).checkpoint()
     normalized = N.accepted(classified)
     _write_rejects(store, "market_feed_rejects", N.rejected(classified, "payload_id"), batch_id)
-    merged = M.merge_markets(store.read_raw("market"), normalized)
-    store.write_market(merged)
+    buckets = [r[0] for r in normalized.select(store.market_bucket()).distinct().collect()]
+    if buckets:
+        stored = store.read_raw("market").where(store.market_bucket().isin(buckets))
+        store.write_market(M.merge_markets(stored, normalized), buckets)
     return normalized
 
 
@@ -91,9 +92,26 @@ def upsert_tick_batch(store, batch, pinned=False):
     merged = M.merge_ticks(stored, b).checkpoint()
     store.overwrite_partitions("price_tick", merged)
     refresh_daily_last(store, merged)
+    if store.exists("daily_bars"):
+        refresh_daily_bars(store, merged)
     return dates
 
 
+def refresh_daily_bars(store, ticks=None):
+    """Bring the stored price bars up to the given ticks (default: all stored ones).
+
+    A market's bar of a day is replaced unless it was made from more ticks than are left: so bars stay when
+    retention removes the ticks, also if a late candle then arrives for such a day.
+    """
+    source = store.read_raw("price_tick") if ticks is None else ticks
+    fresh = rollups.daily_bars(source).withColumn("bar_date", F.col("day")).checkpoint()
+    stored = store.read_partitions("daily_bars", _dates(fresh, "bar_date"))
+    key, values = ["bar_date", "market_uid"], [c for c in fresh.columns if c not in ("bar_date", "market_uid", "ticks")]
+    rows = fresh.withColumn("new", F.lit(1)).unionByName(stored.withColumn("new", F.lit(0)))
+    best = F.max_by(F.struct("ticks", *values), F.struct("ticks", "new")).alias("bar")
+    store.overwrite_partitions("daily_bars", rows.groupBy(*key).agg(best).select(*key, "bar.*").checkpoint())
+
+
 def refresh_daily_last(store, ticks=None):
     """Rewrite the daily last-tick summary for the dates of ``ticks`` (default: every date)."""
     source = store.read_raw("price_tick") if ticks is None else ticks
@@ -114,45 +132,58 @@ def run_snapshot(store, now, lookback_hours=24):
 def ingest_candle_responses(store, responses, requests=None, batch_id=None):
     """Candle responses to price_tick; unreadable responses and candles go to the reject table.
 
+    Returns the normalized readable candles of this batch.
+
     ``requests`` (the candle request table) is written beside the rejects when given.
     """
     if requests is not None:
         requests.write.mode("overwrite").parquet(store.path("candle_requests"))
     classified = N.classify_candles(feeds.candles_with_rejects(responses)).checkpoint()
     _write_rejects(store, "candle_feed_rejects", N.rejected(classified, "response_id"), batch_id)
-    return upsert_tick_batch(store, N.accepted(classified), pinned=True)
+    ticks = N.accepted(classified)
+    upsert_tick_batch(store, ticks, pinned=True)
+    return ticks
 
 
 # ---------------- scoring ----------------
 
-def _merge_run_partitions(store, batch, rank_at=None, dates=None):
-    """Upsert score rows into their run_date partitions and rank the given run instants."""
+def _merge_run_partitions(store, batch, rank_at=None, dates=None, bulk=False):
+    """Upsert score rows into the partitions of their runs and rank the given run instants.
+
+    Runs that the store does not know yet get a partition each, or with ``bulk`` one for all runs of a day.
+    """
     if dates is None:
         dates = _dates(batch.withColumn("_d", utc_date(F.col("run_at"))), "_d")
     if not dates:
         return dates
-    stored = store.read_raw("trend_score").where(F.col("run_date").isin(dates)).select(*SCORE_COLUMNS)
-    merged = M.merge_scores(stored, batch)
+    stored, run = _stored_runs(store, "trend_score", batch, dates, bulk)
+    merged = M.merge_scores(stored.select(*SCORE_COLUMNS), batch)
     if rank_at:
-        runs = F.array(*[instant_lit(r) for r in rank_at])
-        fresh = F.array_contains(runs, F.col("run_at"))
+        fresh = F.col("run_at").isin([as_instant(r) for r in rank_at])
         ranked = rank_runs(merged.where(fresh).drop("rank")).select(*SCORE_COLUMNS)
         merged = merged.where(~fresh).unionByName(ranked)
-    merged = merged.checkpoint()
-    store.overwrite_partitions("trend_score", merged)
+    store.overwrite_partitions("trend_score", merged.withColumn("run", run).checkpoint())
     return dates
 
 
-def append_signal_batch(store, signals, dates=None):
-    """Insert-if-absent of signal rows into their run_date partitions (first write wins)."""
+def _stored_runs(store, name, batch, dates, bulk):
+    """(stored rows of the partitions that batch will rewrite, the partition of any of their rows)."""
+    run = store.run_folder(name, dates, bulk)
+    touched = store.with_partition(name, batch.select("run_at").distinct()).withColumn("run", run)
+    keys = [r[0] for r in touched.select(store.partition_key(name)).distinct().collect()]   # at most one per run
+    return store.read_partitions(name, keys), run
+
+
+def append_signal_batch(store, signals, dates=None, bulk=False):
+    """Insert-if-absent of signal rows into the partitions of their runs (first write wins)."""
     sig_cols = schemas.columns(schemas.TREND_SIGNAL)
     if dates is None:
         dates = _dates(signals.withColumn("_d", utc_date(F.col("run_at"))), "_d")
     if not dates:
         return
-    stored = store.read_raw("trend_signal").where(F.col("run_date").isin(dates)).select(*sig_cols)
-    merged = M.insert_if_absent(stored, signals.select(*sig_cols)).checkpoint()
-    store.overwrite_partitions("trend_signal", merged)
+    stored, run = _stored_runs(store, "trend_signal", signals, dates, bulk)
+    merged = M.insert_if_absent(stored.select(*sig_cols), signals.select(*sig_cols))
+    store.overwrite_partitions("trend_signal", merged.withColumn("run", run).checkpoint())
 
 
 def scoring_run(store, now, min_liq=0.0):
@@ -171,23 +202,59 @@ def scoring_run(store, now, min_liq=0.0):
     return run_rows(store, now)
 
 
+def trend_cycle(store, payloads, responses, now, min_liq=0.0):
+    """One recurring cycle on a store: merge what has landed into the tables as they stand, then score a run.
+
+    Returns the stored rows of that run. Rejects are kept per cycle; repeating a cycle changes nothing.
+    """
+    cycle = as_instant(now).strftime("cycle-%Y%m%dT%H%M%S.%f")
+    normalized = ingest_market_payloads(store, payloads, batch_id=cycle)
+    ingest_candle_responses(store, responses, requests=N.candle_requests(normalized), batch_id=cycle)
+    return scoring_run(store, now, min_liq)
+
+
 def run_rows(store, run_at):
+    """The stored scores of one run, read from its own partition or from those stored with other runs."""
     cols = scoring.SCORE_COLUMNS + ["rank"]
     day = day_start(run_at).date()
     return (store.read_raw("trend_score").where(F.col("run_date") == F.lit(day))
+            .where(F.col("run").isin(0, micros(run_at)))
             .where(F.col("run_at") == instant_lit(run_at)).select(*cols))
 
 
 def backfill_scores(store, run_times, min_liq=0.0):
     """Write replayed runs into the score history: signals if absent, score upserts, ranks per run."""
     runs = sorted(as_instant(r) for r in run_times)
-    snap = replay.replay_snapshot(store.read("market"), replay_ticks(store, runs), runs)
-    rows = scoring.with_scores(scoring.with_signals(snap, run_at_col="run_at"))
+    _write_runs(store, replay.replay_snapshot(store.read("market"), replay_ticks(store, runs), runs), runs, min_liq)
+    return store.read("trend_score")
+
+
+def rebuild_from_feeds(store, payloads, responses, step_minutes=30, min_liq=0.0):
+    """Fill an empty store as a cycle every step_minutes would have done while the feeds' responses landed.
+
+    Cycles run at full steps, from the first at or after the earliest fetch to the first at or after the latest.
+    Each sees only the versions of markets and candles fetched by its time. Rerunning gives the same tables.
+    """
+    markets = ingest_market_payloads(store, payloads, batch_id="rebuild")
+    ticks = ingest_candle_responses(store, responses, batch_id="rebuild")
+    fetched = payloads.select("fetched_at").unionByName(responses.select("fetched_at"))
+    span = fetched.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
+    if span[0] is None:
+        return store.read("trend_score")
+    step = timedelta(minutes=step_minutes)
+    first, last = (EPOCH + step * -(-t // (step_minutes * 60_000_000)) for t in span)
+    snap = replay.feed_snapshots(markets, ticks, first, last, step_minutes)
+    _write_runs(store, snap, [first + step * i for i in range((last - first) // step + 1)], min_liq)
+    return store.read("trend_score")
+
+
+def _write_runs(store, snapshots, runs, min_liq):
+    """Signals (if absent), scores and ranks of many runs at once, from their snapshots."""
+    rows = scoring.with_scores(scoring.with_signals(snapshots, run_at_col="run_at"))
     gated = scoring.liquidity_gate(rows, min_liq).checkpoint()
     dates = _dates(gated.withColumn("_d", utc_date(F.col("run_at"))), "_d")
-    append_signal_batch(store, gated.select(*schemas.columns(schemas.TREND_SIGNAL)), dates)
-    _merge_run_partitions(store, gated.select(*scoring.SCORE_COLUMNS), rank_at=runs, dates=dates)
-    return store.read("trend_score")
+    append_signal_batch(store, gated.select(*schemas.columns(schemas.TREND_SIGNAL)), dates, bulk=True)
+    _merge_run_partitions(store, gated.select(*scoring.SCORE_COLUMNS), rank_at=runs, dates=dates, bulk=True)
 
 
 def replay_ticks(store, runs, lookback_hours=24):
@@ -206,8 +273,7 @@ def replay_ticks(store, runs, lookback_hours=24):
 
 def rerank_all_runs(store):
     """Recompute every run's ranks from its scores and write them back; other columns unchanged."""
-    scores = store.read("trend_score")
-    ranked = rank_runs(scores.drop("rank")).select(*SCORE_COLUMNS)
+    ranked = rank_runs(store.read_raw("trend_score").drop("rank"))
     store.overwrite_partitions("trend_score", ranked)
     return store.read("trend_score").select("market_uid", "run_at", "rank")
 
@@ -232,15 +298,14 @@ def cascade_delete(store, doomed_uids):
     for name in ("price_tick", "trend_signal", "trend_score"):
         if not store.exists(name):
             continue
-        part = PARTITIONED[name][0]
         raw = store.read_raw(name)
         before = raw.count()
-        # (date, market) pairs first: a partial aggregation, so a hot market does not skew the join.
-        pairs = raw.groupBy(part, "market_uid").agg(F.count(F.lit(1)).alias("_n"))
-        hit = _dates(pairs.join(doomed, "market_uid", "left_semi"), part)
+        # (partition, market) pairs first: a partial aggregation, so a hot market does not skew the join.
+        pairs = raw.groupBy(store.partition_key(name).alias("part"), "market_uid").agg(F.count(F.lit(1)).alias("_n"))
+        hit = _dates(pairs.join(doomed, "market_uid", "left_semi"), "part")
         if hit:
-            rest = raw.where(F.col(part).isin(hit)).join(doomed, "market_uid", "left_anti").checkpoint()
-            left = set(_dates(rest, part))
+            rest = store.read_partitions(name, hit).join(doomed, "market_uid", "left_anti").checkpoint()
+            left = set(_dates(rest.select(store.partition_key(name).alias("part")), "part"))
             store.overwrite_partitions(name, rest)
             store.drop_partitions(name, [d for d in hit if d not in left])
             if name == "price_tick" and store.exists("tick_daily_last"):
@@ -255,11 +320,11 @@ def cascade_delete(store, doomed_uids):
 def retention(store, name, now, days):
     """Drop every UTC date partition lying wholly before now - days."""
     cutoff_day = day_start(as_instant(now) - timedelta(days=days)).date()
-    expired = [d for d in store.dates(name) if _is_before(d, cutoff_day)]
+    expired = [k for k in store.partitions(name) if _is_before(k.split("~")[0], cutoff_day)]
     store.drop_partitions(name, expired)
     if name == "price_tick" and store.exists("tick_daily_last"):
         store.drop_partitions("tick_daily_last", expired)
-    return expired
+    return sorted({k.split("~")[0] for k in expired})
 
 
 def compaction(store, name, now, days):
@@ -268,17 +333,14 @@ def compaction(store, name, now, days):
     Rows do not change. Recent partitions are not touched, nor are those unchanged since they were last
     compacted. Returns the dates rewritten.
     """
-    part = PARTITIONED[name][0]
     limit = day_start(as_instant(now) - timedelta(days=days)).date()
-    cold = [d for d in store.dates(name) if _is_before(d, limit)]
-    compact = store.compact_dates(name, cold)
-    cold = [d for d in cold if d not in compact]
-    if not cold:
-        return cold
-    rows = store.read_raw(name).where(F.col(part).isin(cold)).checkpoint()
-    store.overwrite_partitions(name, rows)
-    store.record_compact(name, cold)
-    return cold
+    cold = [k for k in store.partitions(name) if _is_before(k.split("~")[0], limit)]
+    compact = store.compact(name, cold)
+    cold = [k for k in cold if k not in compact]
+    if cold:
+        store.overwrite_partitions(name, store.read_partitions(name, cold).checkpoint())
+        store.record_compact(name, cold)
+    return sorted({k.split("~")[0] for k in cold})
 
 
 # ---------------- rollup tables ----------------

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from trendline import DEFAULT_NOW
 from trendline.functions.timeutil import instant_lit
-from trendline.operators import integrity, reads, rollups, scoring, snapshot
+from trendline.operators import backtest, history, integrity, reads, rollups, scoring, snapshot, vendors
+from trendline.operators.normalize import normalize_markets
 from trendline.operators.ranking import rank_runs, top_of_run
+from trendline.plans.feeds import parse_market_payloads
 from trendline.sources.tables import read_market, read_scores, read_ticks
 
 RANKED_COLUMNS = scoring.SCORE_COLUMNS + ["rank"]
@@ -166,3 +168,29 @@ def market_movers(spark, folder):
 def score_rank_drift(spark, folder):
     """Change of every market's stored rank since its previous run."""
     return reads.score_rank_drift(read_scores(spark, folder))
+
+
+def market_history(spark, folder):
+    """Every version of every market that the feed has shown, with the time each was valid."""
+    records = normalize_markets(parse_market_payloads(spark, folder), keep_feed_columns=True)
+    return history.market_history(read_market(spark, folder), records)
+
+
+def candle_gaps(spark, folder, now=DEFAULT_NOW):
+    """Hours missing from each market's ticks, as ranges to request from the candle feed again."""
+    return history.candle_gaps(read_ticks(spark, folder), now)
+
+
+def trend_episodes(spark, folder, n=10, gap_hours=24):
+    """When each market entered and left the top n over the whole score history."""
+    return history.trend_episodes(read_scores(spark, folder), n, gap_hours)
+
+
+def cross_vendor_gaps(spark, folder):
+    """Questions that several vendors list at once and how far apart their current prices are."""
+    return vendors.cross_vendor_gaps(read_market(spark, folder), read_ticks(spark, folder))
+
+
+def score_backtest(spark, folder, now=DEFAULT_NOW):
+    """How well each run's scores and signals foretold the next day's changes."""
+    return backtest.score_backtest(read_scores(spark, folder), read_ticks(spark, folder), now)

@@ -64,6 +64,18 @@ CATEGORY_INDEX = T.StructType([
     T.StructField("avg_dprice_24h", T.DoubleType()),
 ])
 
+DAILY_BARS = T.StructType([
+    T.StructField("market_uid", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.DoubleType()),
+    T.StructField("liquidity", T.DoubleType()),
+    T.StructField("ticks", T.LongType()),
+])
+
 MARKET_PAYLOADS = T.StructType([
     T.StructField("payload_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
@@ -88,6 +100,7 @@ TABLES = {
     "trend_score": TREND_SCORE,
     "category_momentum_daily": CATEGORY_DAILY,
     "trend_category_index": CATEGORY_INDEX,
+    "daily_bars": DAILY_BARS,
     "market_payloads": MARKET_PAYLOADS,
     "candle_responses": CANDLE_RESPONSES,
 }
