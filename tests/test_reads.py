@@ -86,7 +86,8 @@ def latest(spark):
         allowMissingColumns=True)
     markets = [("a", "sports"), ("b", "sports"), ("c", "politics"), ("d", None)]
     market = spark.createDataFrame([], schemas.MARKET).unionByName(
-        spark.createDataFrame(markets, "market_uid string, category string").withColumn("question", F.upper("market_uid")),
+        spark.createDataFrame(markets, "market_uid string, category string")
+        .withColumn("question", F.upper("market_uid")),
         allowMissingColumns=True)
     return scores, market
 

@@ -77,10 +77,10 @@ def replay_snapshot(market, ticks, run_times, lookback_hours=24):
              .where(F.col("r.run_at").isin(runs)).groupBy("market_uid", "r.run_at")
              .agg(F.max("r.now").alias("now"), F.max("r.prev").alias("prev")).where(F.col("now").isNotNull()))
     mk = snapshot.open_markets(market).select("market_uid", "vendor", "category", "created_at")
-    return mk.join(pairs, "market_uid").select("run_at", *_snapshot_columns())
+    return mk.join(pairs, "market_uid").select("run_at", *snapshot_columns())
 
 
-def _snapshot_columns():
+def snapshot_columns():
     """The snapshot's columns from the tick structs ``now`` and ``prev``."""
     short = {"ts": "ts", "price": "price", "volume_24h": "vol", "liquidity": "liq"}
     return ["market_uid", "vendor", "category", "created_at",
@@ -127,7 +127,7 @@ def feed_snapshots(markets, candles, first, last, step_minutes=30, lookback_hour
     return (states.where((F.col("last.status") == "open") & F.col("now").isNotNull())
             .withColumn("run_at", cycles).withColumn("run_at", F.timestamp_micros(F.col("run_at") * F.lit(step)))
             .select("run_at", "now", "prev", "market_uid", "first.vendor", "last.category", "first.created_at")
-            .select("run_at", *_snapshot_columns()))
+            .select("run_at", *snapshot_columns()))
 
 
 def score_replay(market, ticks, run_times, min_liq=0.0):

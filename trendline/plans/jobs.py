@@ -103,6 +103,17 @@ def daily_bars(spark, folder, now=DEFAULT_NOW, days=90):
     return store.read("daily_bars")
 
 
+def rescore_late_candles(spark, folder):
+    """Stored scores corrected where late or revised candles changed the ticks they rest on."""
+    store = new_store(spark, "rescore_late_candles", folder, ("market", "price_tick", "trend_score"))
+    return maintain.rescore_late_candles(store, read_candle_responses(spark, folder))
+
+
+def tick_repair(spark, folder, now=DEFAULT_NOW):
+    """Every tick after repair: prices as probabilities, impossible ticks quarantined with a reason."""
+    return maintain.repair_ticks(new_store(spark, "tick_repair", folder, ("price_tick",)), now)
+
+
 def rerank_runs(spark, folder):
     """Ranks of every stored run recomputed and written back."""
     store = new_store(spark, "rerank_runs", folder, ("trend_score",))

@@ -17,7 +17,8 @@ from trendline import schemas
 from trendline.functions.timeutil import EPOCH, as_instant, day_start, instant_lit, micros, utc_date
 from trendline.operators import merge as M
 from trendline.operators import normalize as N
-from trendline.operators import replay, rollups, scoring, snapshot
+from trendline.operators import repair, replay, rollups, scoring, snapshot
+from trendline.operators.asof import latest_at
 from trendline.operators.ranking import rank_runs
 from trendline.sources import feeds
 from trendline.sources.tables import read_table
@@ -278,6 +279,61 @@ def rerank_all_runs(store):
     return store.read("trend_score").select("market_uid", "run_at", "rank")
 
 
+def rescore_late_candles(store, responses):
+    """Merge candle responses and correct the stored scores that rest on ticks they add or revise.
+
+    A score rests on its market's latest tick at run_at and a day before. Where either changes, the score, deltas and
+    current values are computed anew, and the run is ranked again; category, vendor and all signals
+    stay. Returns the corrected rows with their old_score. Scores are written before the ticks, so a
+    run that breaks off finds the same corrections when repeated, and a finished one finds none.
+    """
+    classified = N.classify_candles(feeds.candles_with_rejects(responses)).checkpoint()
+    batch = N.accepted(classified)
+    markets = store.read("market").join(batch.select("market_uid").distinct(), "market_uid", "left_semi").checkpoint()
+    key = ["market_uid", "run_at"]
+    scores = store.read("trend_score").join(markets.select("market_uid"), "market_uid", "left_semi")
+    day = F.lit(timedelta(hours=24))
+    instants = scores.select("market_uid", F.explode(F.array("run_at", F.col("run_at") - day)).alias("at"))
+    before = store.read_raw("price_tick").join(markets, "market_uid", "left_semi")
+    held = [latest_at(t.where(F.unix_micros("ts") != 0), instants).withColumnRenamed("tick", name)
+            for name, t in (("old", before), ("new", M.merge_ticks(before, batch)))]
+    changes = held[0].join(held[1], ["market_uid", "at"]).withColumn("differs", ~F.col("old").eqNullSafe(F.col("new")))
+    now = changes.select("market_uid", F.col("at").alias("run_at"), F.col("new").alias("now"), "differs")
+    prev = changes.select("market_uid", (F.col("at") + day).alias("run_at"), F.col("new").alias("prev"),
+                          F.col("differs").alias("prev_differs"))
+    snap = (scores.select(*key, F.col("trend_score").alias("old_score")).join(now, key).join(prev, key)
+            .where(F.col("differs") | F.col("prev_differs"))
+            .join(markets.select("market_uid", "vendor", "category", "created_at"), "market_uid")
+            .select("run_at", "old_score", *replay.snapshot_columns()))
+    rows = scoring.with_scores(scoring.with_signals(snap, run_at_col="run_at")).checkpoint()
+    runs = [r[0] for r in rows.select("run_at").distinct().collect()]            # one value per corrected run
+    if runs:
+        _merge_run_partitions(store, rows.select(*scoring.SCORE_COLUMNS), rank_at=runs)
+    _write_rejects(store, "candle_feed_rejects", N.rejected(classified, "response_id"), "late-candles")
+    upsert_tick_batch(store, batch, pinned=True)
+    return store.read("trend_score").join(rows.select(*key, "old_score"), key).select(*SCORE_COLUMNS, "old_score")
+
+
+def repair_ticks(store, now):
+    """Turn all stored prices into probabilities and move impossible ticks to the table ``quarantined_ticks``.
+
+    Returns every tick with the reason of its quarantine, NULL for the ticks that stay.
+    """
+    repaired = repair.repaired_ticks(store.read_raw("price_tick"), now).checkpoint()
+    good, bad = repaired.where("reason is null"), repaired.where("reason is not null")
+    (bad.select(*TICK_COLUMNS, "reason", F.lit(as_instant(now).strftime("%Y%m%dT%H%M%S")).alias("repair"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("repair")
+     .parquet(store.path("quarantined_ticks")))
+    emptied = set(store.dates("price_tick")) - set(_dates(good, "tick_date"))
+    store.overwrite_partitions("price_tick", good.drop("reason"))
+    refresh_daily_last(store, good.drop("reason"))
+    for name in ("price_tick", "tick_daily_last"):
+        store.drop_partitions(name, emptied)
+    quarantined = (store.spark.read.schema(bad.select(*TICK_COLUMNS, "reason").schema)
+                   .parquet(store.path("quarantined_ticks")).select(*TICK_COLUMNS, "reason"))
+    return store.read("price_tick").withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
+
+
 # ---------------- deletes and upkeep ----------------
 
 def cascade_delete(store, doomed_uids):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendline import DEFAULT_NOW
 from trendline.functions.timeutil import instant_lit
-from trendline.operators import backtest, history, integrity, reads, rollups, scoring, snapshot, vendors
+from trendline.operators import backtest, history, integrity, reads, repair, rollups, scoring, snapshot, vendors
 from trendline.operators.normalize import normalize_markets
 from trendline.operators.ranking import rank_runs, top_of_run
 from trendline.plans.feeds import parse_market_payloads
@@ -194,3 +194,8 @@ def cross_vendor_gaps(spark, folder):
 def score_backtest(spark, folder, now=DEFAULT_NOW):
     """How well each run's scores and signals foretold the next day's changes."""
     return backtest.score_backtest(read_scores(spark, folder), read_ticks(spark, folder), now)
+
+
+def price_shocks(spark, folder, now=DEFAULT_NOW):
+    """Sudden price moves in the whole tick history."""
+    return repair.price_shocks(read_ticks(spark, folder), now)

@@ -7,7 +7,7 @@ the same tables. No watermark is set: late candles, weeks old, are merged
 like any other.
 
 The newest-tick and daily-category streams keep aggregation state per key
-(market, or day and category) and, in update mode, merge only the keys a
+(market, or day and market) and, in update mode, merge only the keys a
 micro-batch changed into their stored tables.
 """
 
@@ -18,6 +18,7 @@ from trendline.functions.timeutil import utc_date, utc_day_start
 from trendline.plans import maintain
 
 LATEST_BUCKETS = 64
+AVERAGED = ("trend_score", "dvol_24h", "dprice_24h")
 
 
 def _run(writer, checkpoint, available_now=True, processing_time=None):
@@ -97,30 +98,30 @@ def read_latest_tick(store):
     return store.spark.read.parquet(store.path("latest_tick")).select(*schemas.columns(schemas.PRICE_TICK))
 
 
-def category_daily_stream(spark, landing, market, store, checkpoint, max_files_per_trigger=None,
-                          available_now=True, processing_time="30 minutes"):
-    """Daily category averages over a stream of score rows joined to the current market table.
+def category_daily_stream(spark, landing, store, checkpoint, max_files_per_trigger=None, available_now=True,
+                          processing_time="30 minutes"):
+    """Sums and counts of a stream of score rows per day and market; late rows update old days.
 
-    State holds running sums per (day, category); late rows update old days.
+    Categories are left to ``read_category_daily``, so a market that changes category takes its past along.
     """
     scores = _landed(spark, landing, schemas.TREND_SCORE, max_files_per_trigger)
-    rows = scores.select("market_uid", "run_at", "trend_score", "dvol_24h", "dprice_24h").join(
-        market.select("market_uid", "category"), "market_uid", "inner")
-    daily = rows.groupBy(utc_day_start(F.col("run_at")).alias("day"), "category").agg(
-        F.avg("trend_score").alias("avg_trend_score"), F.avg("dvol_24h").alias("avg_dvol_24h"),
-        F.avg("dprice_24h").alias("avg_dprice_24h"))
+    sums = scores.groupBy(utc_day_start(F.col("run_at")).alias("day"), "market_uid").agg(
+        *[f(m).alias(f"{name}_{m}") for m in AVERAGED for name, f in (("sum", F.sum), ("count", F.count))])
 
     def apply(batch, epoch_id):
         rows = batch.withColumn("day_date", utc_date(F.col("day")))
-        _merge_keyed(store, "category_daily_live", rows, ["day", "category"], "day_date")
+        _merge_keyed(store, "score_sums_live", rows, ["day", "market_uid"], "day_date")
 
-    return _run(daily.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now,
+    return _run(sums.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now,
                 processing_time)
 
 
-def read_category_daily(store):
-    return store.spark.read.parquet(store.path("category_daily_live")).select(
-        *schemas.columns(schemas.CATEGORY_DAILY))
+def read_category_daily(store, market):
+    """Daily category averages of all streamed scores under the categories that market gives now."""
+    rows = store.spark.read.parquet(store.path("score_sums_live")).join(
+        market.select("market_uid", "category"), "market_uid")
+    return rows.groupBy("day", "category").agg(
+        *[F.try_divide(F.sum(f"sum_{m}"), F.sum(f"count_{m}")).alias(f"avg_{m}") for m in AVERAGED])
 
 
 def batch_run_instant(batch):
