@@ -6,8 +6,8 @@ is its three rarest bigrams with all that tie with the last, and its pivots are
 that share no character. One edit can't touch both pivots, so of two near words, the one whose prefix ends
 earlier in that order has a pivot untouched, and the other has it in its prefix. Position limits narrow this: the
 edit lies wholly to one side of an untouched bigram, so on the other side both words are equal up to their
-end. Matches are therefore looked up by the pivot together with the text on its equal side, and verified
-by edit distance. Nothing is compared that does not share such a piece, and no word leaves the executors.
+end, and of the edited side one half is equal too. Matches are therefore looked up by the pivot together with these
+equal pieces, and verified by edit distance. No words are compared that don't share them.
 """
 
 import math
@@ -85,18 +85,25 @@ def pivots(places, costs):
 
 
 def index_entries(word, order):
-    """(key text, whether it is a pivot's) for each prefix bigram of a word and each side that may be equal.
+    """(key, whether it is a pivot's) for each prefix bigram of a word and each way an edit may leave it untouched.
 
-    order holds the place of each hashed bigram from rare to frequent. A pair of pivots needs two lookups: an edit
-    right of the first leaves the text up to it, any other edit leaves the text from the second on.
+    order holds the place of each hashed bigram from rare to frequent. A pair of pivots needs one side each: an edit
+    right of the first leaves the text up to it, any other edit leaves the text from the second on. A key is that
+    text and half of the rest. As an edit may change the length of the rest by one, so may it the half that a
+    near word looks for, and keys are made for both.
     """
     places = [int(order[_gram(word, i)]) for i in range(len(word) - 1)]
     last = sorted(places)[PREFIX - 1]
     prefix = [i for i, p in enumerate(places) if p <= last]
     first, second = pivots(prefix, [places[i] for i in prefix])
     for i in prefix:
-        yield "<" + word[:i + 2], i == first
-        yield word[i:] + ">", i == second
+        for side, equal, rest, is_pivot in (("<", word[:i + 2], word[i + 2:], i == first),
+                                            (">", word[i:], word[:i], i == second)):
+            for half in {max(len(rest) - 1, 0) // 2, len(rest) // 2, min(len(rest), (len(rest) + 1) // 2)}:
+                own = is_pivot and half == len(rest) // 2
+                yield f"{side}{equal}<{rest[:half]}", own
+                if half:
+                    yield f"{side}{equal}>{rest[len(rest) - half:]}", own
 
 
 def near_pairs(words):
