@@ -167,3 +167,24 @@ def test_token_counts_equal_the_best_segmentation():
                     for n in range(1, 4) if word[:n] in scores), default=(-1e9, 0))
     words = {"▁" + "".join(random.Random(i).choices("ab", k=i % 9)) for i in range(60)}
     assert token_counts.count_tokens(words, scores, 3) == {w: -best(w)[1] for w in words}
+
+
+def test_rarest_of_many_languages_is_learned(spark):
+    # 230 made-up languages, each with words of its own; the rarest has a single short text.
+    rows = []
+    for n in range(230):
+        rng = random.Random(n)
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)]
+        rows += [(len(rows) + i, " ".join(rng.choices(words, k=12)), f"l{n}") for i in range(1 if n == 229 else 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    predict = language_id.predictor(spark, language_id.fit(docs))
+    got = docs.select("lang", predict("text")["lang_pred"].alias("pred")).collect()
+    assert all(r["lang"] == r["pred"] for r in got) and {r["pred"] for r in got} == {f"l{n}" for n in range(230)}
+
+
+def test_mix_counts_each_text_that_shares_an_id(spark):
+    texts = [f"w{i} " + "word " * 9 for i in range(90)]
+    docs = spark.createDataFrame([(7, t, "s", "clash", 1) for t in texts],
+                                 "doc_id long, text string, source string, _id string, moment int")
+    rows = mixing.mixed_documents(docs).collect()
+    assert abs(sum(len(r["text"].split()) for r in rows) - 1350) <= 10 and {r["_id"] for r in rows} == {"clash"}

@@ -56,13 +56,12 @@ def _count_batches(batches):
                                             [counts[g] for g in grams]])
 
 
-def sample_labelled(labelled, texts_per_language, max_languages):
-    """At most about texts_per_language rows of each of the most frequent languages, chosen by id hash."""
-    per_language = (labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-                    .orderBy(F.desc("texts"), "lang").limit(max_languages))
+def sample_labelled(labelled, texts_per_language):
+    """About texts_per_language rows of each language, or all it has, chosen by id hash."""
+    per_language = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     share = F.lit(float(texts_per_language)) / F.col("texts")
     place = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (labelled.join(F.broadcast(per_language), "lang")   # at most max_languages rows
+    return (labelled.join(F.broadcast(per_language), "lang")   # one row per language
             .where(place < share).select("lang", "text"))
 
 
@@ -103,22 +102,23 @@ class LanguageModel:
         return self.values[found].sum(axis=0) * (2 / len(found))
 
 
-def fit(docs, texts_per_language=2_000, max_languages=200, max_entries=400_000):
+def fit(docs, texts_per_language=2_000, max_entries=400_000, least_entries=400):
     """A LanguageModel from the rows of docs (doc_id, text, lang) that have both text and lang.
 
-    texts_per_language and max_languages bound the sample, max_entries the model, which keeps each
-    language's most frequent words and n-grams. Repeated ids stay together. None if no row is labelled.
+    Every language is learned. texts_per_language bounds the sample and max_entries the model, which keeps each
+    language's most frequent words and n-grams. With very many languages the model grows with their number, as each
+    has at least least_entries words and n-grams of every size. Repeated ids stay together. None if no row is labelled.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sample = sample_labelled(labelled, texts_per_language, max_languages)
+    sample = sample_labelled(labelled, texts_per_language)
     counts = (sample.mapInArrow(_count_batches, "lang string, size int, gram string, n long")
               .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")))
     group = Window.partitionBy("lang", "size")
     place = F.row_number().over(group.orderBy(F.desc("n"), "gram"))
-    languages = max(1, min(max_languages, labelled.select("lang").distinct().limit(max_languages).count()))
-    kept = max(1, max_entries // (languages * (LONGEST_GRAM + 1)))
+    languages = max(1, labelled.select("lang").distinct().count())
+    kept = max(least_entries, max_entries // (languages * (LONGEST_GRAM + 1)))
     rows = (counts.withColumn("total", F.sum("n").over(group)).withColumn("place", place)
-            .where(F.col("place") <= kept).drop("place").collect())    # at most max_entries rows
+            .where(F.col("place") <= kept).drop("place").collect())    # bounded by the entries kept
     return LanguageModel(rows) if rows else None
 
 

@@ -109,22 +109,23 @@ def mixed_documents(docs):
     """The training mix of docs, all columns kept: documents repeated or left out, in training order.
 
     Documents stay whole; only one that alone exceeds its source's target is cut after the words taken.
-    Texts without words take no part in a mix. Rows with equal ids and sources share one place in the queue.
+    Texts without words take no part in a mix. Different texts with one id are documents of their own; rows with equal
+    ids, texts and sources are taken or left together.
     """
-    size = word_count(docs["text"])
-    names = docs.columns
-    sized = staged(docs.select(F.col("doc_id").alias("row_id"), "source", size.alias("size"))
-                   .groupBy("row_id", "source").agg(F.max("size").alias("size")), "document-sizes")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_id"), "source",
+                       word_count(F.col("text")).alias("size"))
+    sized = staged(rows.groupBy("row_id", "source").agg(F.sum("size").alias("size")), "document-sizes")
     plan = (mix(sized, whole=True).where("taken > 0")
-            .select(F.col("row_id").alias("_id"), F.col("source").alias("_of"), F.explode("passes").alias("_pass")))
-    joined = docs.join(plan, F.expr("doc_id <=> _id and source <=> _of"))
-    part = F.col("_pass.words") < word_count(F.col("text"))
-    cut = F.when(part, first_words(F.col("text"), F.col("_pass.words").cast("int"))).otherwise(F.col("text"))
-    columns = [cut.alias(c) if c == "text" else
-               F.when(part, F.length(cut)).otherwise(F.col(c)).cast(docs.schema[c].dataType).alias(c)
-               if c == "n_chars" else F.col(c) for c in names]
-    placed = staged(joined.select(*columns, F.col("_pass.moment").alias("_moment")), "mixed")
-    return placed.orderBy("_moment", "doc_id").select(*names)
+            .select(F.col("row_id").alias("id"), F.col("source").alias("of"), F.explode("passes").alias("pass")))
+    joined = rows.join(plan, F.expr("row_id = id and source <=> of"))
+    part = F.col("pass.words") < F.col("size")
+    cut = F.when(part, first_words(F.col("row.text"), F.col("pass.words").cast("int"))).otherwise(F.col("row.text"))
+    row = F.col("row").withField("text", cut)
+    if "n_chars" in docs.columns:
+        length = F.when(part, F.length(cut)).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    placed = staged(joined.select(row.alias("row"), "pass.moment"), "mixed")
+    return placed.orderBy("moment", "row.doc_id").select("row.*")
 
 
 def document_mix(spark, folder):
@@ -132,6 +133,6 @@ def document_mix(spark, folder):
     docs = read_table(spark, folder, "documents")
     sized = staged(docs.select(F.col("doc_id").alias("row_id"), "source", word_count(F.col("text")).alias("size")),
                    "document-sizes")
-    taken = mix(sized).select(F.col("row_id").alias("doc_id"), "source", "size", "source_size", "target", "taken",
+    taken = mix(sized).select(F.col("row_id").alias("doc_id"), "size", "source_size", "target", "taken", "source",
                               F.transform("passes", lambda p: p["moment"]).alias("moments"))
     return staged(taken, "mix").orderBy(F.try_element_at("moments", F.lit(1)).asc_nulls_last(), "doc_id")
