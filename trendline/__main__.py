@@ -3,7 +3,10 @@
     python -m trendline trending_now --folder /data/exports --show 10
     python -m trendline top_trends --folder /data/exports --set n=20 --set category=sports
     python -m trendline category_momentum --folder /data/exports --out /data/reports/momentum
+    python -m trendline cycle --store /data/trends --set landed=/data/landed --set "now=2024-12-31 00:30:00"
+    python -m trendline top_trends --store /data/trends
 
+With --folder a job works on table exports; with --store it works on a lasting store, to which every cycle adds.
 Parameters given with --set are passed to the job as keyword arguments
 (integers and decimals are converted). With --out the result is written as
 Parquet; otherwise the first --show rows are printed.
@@ -12,14 +15,14 @@ Parquet; otherwise the first --show rows are printed.
 import argparse
 import sys
 
-from trendline.plans import feeds, jobs, reads
+from trendline.plans import feeds, jobs, reads, stored
 from trendline.session import build_session
 
 MODULES = (reads, feeds, jobs)
 
 
-def find_job(name):
-    for module in MODULES:
+def find_job(name, modules=MODULES):
+    for module in modules:
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn
@@ -38,7 +41,9 @@ def parse_value(text):
 def main(argv=None):
     ap = argparse.ArgumentParser(prog="python -m trendline", description="Run one trendline job.")
     ap.add_argument("job")
-    ap.add_argument("--folder", required=True, help="folder holding the table exports")
+    place = ap.add_mutually_exclusive_group(required=True)
+    place.add_argument("--folder", help="folder holding the table exports")
+    place.add_argument("--store", help="root folder of a lasting store")
     ap.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="job parameter")
     ap.add_argument("--out", help="write the result as Parquet here")
     ap.add_argument("--show", type=int, default=20)
@@ -53,7 +58,8 @@ def main(argv=None):
     spark = build_session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    df = find_job(args.job)(spark, args.folder, **params)
+    job = find_job(args.job, (stored,) if args.store else MODULES)
+    df = job(spark, args.store or args.folder, **params)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
