@@ -3,8 +3,10 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,3 +190,20 @@ def test_mix_counts_each_text_that_shares_an_id(spark):
                                  "doc_id long, text string, source string, _id string, moment int")
     rows = mixing.mixed_documents(docs).collect()
     assert abs(sum(len(r["text"].split()) for r in rows) - 1350) <= 10 and {r["_id"] for r in rows} == {"clash"}
+
+
+def test_crossover_improves_a_packing():
+    # Made-up lengths of a quarter to a half of the capacity, which best fit alone packs badly.
+    rng = random.Random(8)
+    counts = Counter(rng.randrange(600, 1100) for _ in range(2000))
+    first = packing.best_fit(counts, 2048)
+    rows = next(packing._evolve(counts, [], 2048, 6, 10, 0)([pa.record_batch({"id": [0]})])).to_pylist()
+    best = Counter({tuple(p["filling"]): p["times"] for p in rows[0]["packing"]})
+    packed = Counter()
+    for filling, times in best.items():
+        assert sum(filling) <= 2048
+        for length in filling:
+            packed[length] += times
+    assert packed == counts and best.total() == rows[0]["bins"] < first.total()
+    child = packing.cross(first, best, counts, 2048, rng)
+    assert sum((Counter({k: n * t for k, n in Counter(f).items()}) for f, t in child.items()), Counter()) == counts
