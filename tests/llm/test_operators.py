@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from trendline.llm import embedding_dedup, language_id, mixing, nearest, packing, simhash, token_counts, token_files
+from trendline.llm import embedding_dedup, language_id, mixing, nearest, packing, simhash, token_counts, token_files, tokens
 from trendline.llm.tokens import WordEncoder, tokenizer_path
 from trendline.session import new_run_folder
 
@@ -27,10 +27,13 @@ def docs(spark):
 
 
 @pytest.mark.parametrize("name,keeps_space", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
-def test_word_encoder_equals_whole_text_encoding(name, keeps_space):
+@pytest.mark.parametrize("cached_words", [3, 1_000])
+def test_word_encoder_equals_whole_text_encoding(monkeypatch, name, keeps_space, cached_words):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", cached_words)
     encoder = WordEncoder(tokenizer_path(name), keeps_space)
     for text in ODD_TEXTS + ["it's a. test ,  x  y", "a \n b", " a", "a ", "  ", "Word, word. été! İ, don't; ...?", "a | b|c ||",
-                             "\u05e9\u05c1, \ufb2a, e\u0301, 5, x.\nY, , ."]:
+                             "\u05e9\u05c1, \ufb2a, e\u0301, 5, x.\nY, , .", "J\u030c j\u030c T\u0308 one Two words",
+                             "end.\nThe  next\u00a0 one \u0120 <|endoftext|> A<|endoftext|> Two"]:
         assert encoder(text).tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
