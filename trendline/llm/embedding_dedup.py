@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from trendline.llm.graph import comparison_blocks, components
-from trendline.llm.nearest import _matrix, usable
+from trendline.llm.nearest import _matrix, comparable
 from trendline.llm.tables import read_table, record_batch, staged
 
 SEED = 29
@@ -166,12 +166,12 @@ def _compare(least):
 def near_duplicates(vectors, least=0.9):
     """(vec_id, n_links, component_id, kept) for every row of vectors (vec_id, embedding).
 
-    Links join different rows whose cosine is at least `least`. Null or zero vectors and those with null or
-    non-finite components have none. Rows must have distinct ids; a null id links with nothing.
+    Links join different rows whose cosine is at least `least`. Null or zero vectors, those with null or
+    non-finite components and those of another length than most have none. Rows must have distinct ids; a null id links with nothing.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     kind = rows.schema["embedding"].dataType.simpleString()
-    placed = rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).mapInArrow(
+    placed = comparable(rows).mapInArrow(
         _hash, f"bucket long, vec_id long, embedding {kind}")
     blocks = comparison_blocks(placed.withColumn("member", F.struct("bucket", "vec_id", "embedding")),
                                "bucket", "vec_id", "member")

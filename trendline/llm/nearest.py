@@ -32,6 +32,17 @@ def usable(vector):
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def comparable(vectors):
+    """The rows of vectors (vec_id, embedding) that take part: usable, with an id, and of the usual length.
+
+    That is the length most vectors have; of equally common ones the longer.
+    """
+    good = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    length = F.size("embedding")
+    usual = good.groupBy(length.alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    return good.where(length == usual["n"]) if usual else good
+
+
 def _matrix(column):
     column = column.cast(pa.list_(pa.float64()))
     return column.flatten().to_numpy().reshape(len(column), -1)
@@ -53,9 +64,8 @@ def _encode(batches):
 
 
 def index(vectors):
-    """Codes for all usable rows of vectors (vec_id, embedding)."""
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
-        usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    """Codes for all comparable rows of vectors (vec_id, embedding)."""
+    rows = comparable(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")))
     return rows.mapInArrow(_encode, "vec_id long, embedding array<double>, code binary, size double, along double")
 
 
@@ -105,7 +115,7 @@ def nearest(vectors, is_query, k=10):
 
     Queries are taken in blocks of about QUERY_BLOCK; each block is sent to all tasks, which return their
     k best. Score is the Euclidean distance; ties go to the smaller id. Rows that repeat an id count as
-    candidates each, but never for a query of that id.
+    candidates each, but never for a query of that id. Only `comparable` rows take part.
     """
     spark = vectors.sparkSession
     coded = staged(index(vectors), "vector-codes")
