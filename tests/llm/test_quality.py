@@ -29,6 +29,14 @@ def test_features_of_a_text():
     assert not quality.text_features(b"").any() and not quality.text_features(None).any()
 
 
+def test_features_do_not_depend_on_the_stretches_a_text_is_counted_in(monkeypatch):
+    texts = [b"Ab 12 ab!\nAb 12 ab!\n\nlast  line\n", b"\n\n", b"word", b" a\tb "]
+    whole = [quality.text_features(t).tolist() for t in texts]
+    for size in range(1, 12):
+        monkeypatch.setattr(quality, "BYTES_AT_ONCE", size)
+        assert [quality.text_features(t).tolist() for t in texts] == whole
+
+
 def test_pairs_learn_what_single_features_cannot():
     rng = np.random.default_rng(1)
     features = rng.random((4000, 3))

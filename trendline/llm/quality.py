@@ -9,6 +9,7 @@ feature alone to its table. The pairs whose best four quadrants explain most of
 turns in the same way. It needs a bounded sample of labelled texts (a parameter); scoring reads every text whole.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
@@ -21,8 +22,9 @@ from trendline.llm.tables import id_remainder, read_table
 
 FEATURES = ("log_bytes", "letters", "upper_case", "digits", "white_space", "sentence_marks", "symbols", "word_bytes",
             "distinct_words", "commonest_word", "distinct_lines")
-#: Words are counted in stretches of so many bytes; a word that crosses a border counts as two.
+#: Words and lines are counted in stretches of about so many bytes, which end where a word or line does.
 BYTES_AT_ONCE = 4_000_000
+SPACE, LINE_END = re.compile(rb"\s"), re.compile(rb"\n")
 BINS = 32
 PAIRS = 8
 ROUNDS, RATE, DEPTH = 150, 0.1, 2
@@ -45,20 +47,27 @@ def _byte_classes():
 BYTE_CLASSES = _byte_classes()
 
 
+def _counted(text, edge, split):
+    """How often each part of the text occurs; split gives the parts of a stretch between two edges."""
+    counts, start = Counter(), 0
+    while start <= len(text):
+        border = edge.search(text, start + BYTES_AT_ONCE)
+        end = border.start() if border else len(text)
+        counts.update(split(text[start:end]))
+        start = end + 1
+    return counts
+
+
 def text_features(text):
     """The FEATURES of one UTF-8 text, read whole. A null text counts as empty; an empty one has only zeros."""
     if not text:
         return np.zeros(len(FEATURES))
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ BYTE_CLASSES / len(text)
-    words, total = Counter(), 0
-    for at in range(0, len(text), BYTES_AT_ONCE):
-        found = text[at:at + BYTES_AT_ONCE].split()
-        words.update(found)
-        total += len(found)
-    lines = text.split(b"\n") if len(text) < BYTES_AT_ONCE else [text]
+    words, lines = _counted(text, SPACE, bytes.split), _counted(text, LINE_END, lambda part: part.split(b"\n"))
+    total = words.total()
     return np.array([np.log1p(len(text)), *shares, (1 - shares[3]) * len(text) / max(total, 1),
                      len(words) / max(total, 1), max(words.values(), default=0) / max(total, 1),
-                     len(set(lines)) / len(lines)])
+                     len(lines) / lines.total()])
 
 
 def _tree(gradient, weight, depth):
