@@ -62,6 +62,8 @@ def test_shocks_equal_a_plain_scan(spark):
         ticks.append((market, hour(i * step + 0.1), NAN, None, None))
     got = repair.price_shocks(spark.createDataFrame(ticks, schemas.PRICE_TICK), "2026-01-01 00:00:00")
     assert {(r.market_uid, r.ts) for r in got.collect()} == expected and len(expected) > 5
+    # frames that begin at a value are summed anew for every tick
+    assert "RangeFrame, -" not in got._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_late_candles_correct_the_runs_they_touch(spark):

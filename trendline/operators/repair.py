@@ -43,20 +43,31 @@ def price_shocks(ticks, now, least_changes=24, factor=3):
     it for comparison, so a market with very many ticks is spread over its weeks.
     """
     usable = ticks.where(finite("price").isNotNull() & (F.col("ts") <= instant_lit(now)) & (F.unix_micros("ts") != 0))
-    own = usable.select("market_uid", whole_steps(F.col("ts"), WEEK).alias("week"), "ts", "price")
+    priced = usable.select("market_uid", whole_steps(F.col("ts"), WEEK).alias("week"), "ts", "price")
     weeks = Window.partitionBy("market_uid").orderBy("week")
-    last = own.groupBy("market_uid", "week").agg(F.max_by("price", "ts").alias("price"))
+    last = priced.groupBy("market_uid", "week").agg(F.max_by("price", "ts").alias("price"))
     carried = last.select("market_uid", "week", F.lit(None).cast("timestamp").alias("ts"),
                           F.lag("price").over(weeks).alias("price"))
     in_week = Window.partitionBy("market_uid", "week").orderBy(F.col("ts").asc_nulls_first())
-    changes = (own.unionByName(carried).withColumn("change", F.col("price") - F.lag("price").over(in_week))
+    changes = (priced.unionByName(carried).withColumn("change", F.col("price") - F.lag("price").over(in_week))
                .where(F.col("ts").isNotNull()))
-    places = F.explode(F.array(F.struct(F.col("week").alias("at"), F.lit(True).alias("own")),
-                               F.struct((F.col("week") + 1).alias("at"), F.lit(False).alias("own"))))
-    recent = Window.partitionBy("market_uid", "place.at").orderBy(F.unix_micros("ts")).rangeBetween(-WEEK, -1)
-    square = F.col("change") * F.col("change")
+    # Seven days end in a tick's own week and begin in the week before. Sums from the start of the one and from the end
+    # of the other give them with one addition a tick; the earlier week is moved by seven days to be met in order.
+    time = F.unix_micros("ts")
+    places = F.explode(F.array(F.struct(F.col("week").alias("at"), time.alias("time"), F.lit(True).alias("own")),
+                               F.struct((F.col("week") + 1).alias("at"), (time + WEEK).alias("time"),
+                                        F.lit(False).alias("own"))))
+    one_week = Window.partitionBy("market_uid", "place.at")
+    before = one_week.orderBy("place.time").rangeBetween(Window.unboundedPreceding, -1)
+    since = one_week.orderBy(F.desc("place.time")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own, square = F.col("place.own"), F.col("change") * F.col("change")
+
+    def recent(total, value):
+        return (F.coalesce(total(F.when(own, value)).over(before), F.lit(0))
+                + F.coalesce(total(F.when(~own, value)).over(since), F.lit(0)))
+
     found = changes.withColumn("place", places).withColumns(
-        {"usual": F.sqrt(F.avg(square).over(recent)), "n": F.count("change").over(recent)})
-    return found.where(F.col("place.own") & (F.col("n") >= least_changes)
-                       & (F.round(F.abs("change"), 9) > F.round(factor * F.col("usual"), 9))).select(
+        {"squares": recent(F.sum, square), "n": recent(F.count, F.col("change"))}).where(own & (F.col("n") >= least_changes))
+    return found.withColumn("usual", F.sqrt(F.col("squares") / F.col("n"))).where(
+        F.round(F.abs("change"), 9) > F.round(factor * F.col("usual"), 9)).select(
         "market_uid", "ts", "price", "change", "usual")
