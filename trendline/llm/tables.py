@@ -3,9 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from trendline.session import new_run_folder
+from trendline.session import staged
 
-REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+__all__ = ["id_remainder", "read_table", "record_batch", "staged"]
 
 
 def read_table(spark, folder, name):
@@ -13,23 +13,6 @@ def read_table(spark, folder, name):
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df, name):
-    """df written once as Parquet in the cluster's shared folder, and read back.
-
-    Later steps then read finished files: nothing is computed twice, and a lost executor costs only its
-    own running tasks. Shuffle files of the step are removed once it is written.
-    """
-    spark = df.sparkSession
-    path = new_run_folder(spark, name)
-    before = spark.conf.get(REMOVE_SHUFFLES)
-    spark.conf.set(REMOVE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(REMOVE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def id_remainder(column, divisor):
     """crc32 of the id's decimal text, modulo divisor; a null id counts as the empty text."""
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % F.lit(divisor)

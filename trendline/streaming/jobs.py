@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trendline import schemas
 from trendline.functions.timeutil import utc_date, utc_day_start
 from trendline.plans import maintain
+from trendline.session import staged
 
 LATEST_BUCKETS = 64
 AVERAGED = ("trend_score", "dvol_24h", "dprice_24h")
@@ -65,7 +66,7 @@ def candle_ingest_stream(spark, landing, store, checkpoint, max_files_per_trigge
 def _merge_keyed(store, name, updates, key, part_col):
     """Replace the rows of updated keys inside the partitions the updates touch."""
     path = store.path(name)
-    updates = updates.checkpoint()
+    updates = staged(updates, "updates")
     parts = [r[0] for r in updates.select(part_col).distinct().collect()]
     if not parts:
         return
@@ -74,7 +75,7 @@ def _merge_keyed(store, name, updates, key, part_col):
         keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
         cond = [stored[k].eqNullSafe(keys[f"_u_{k}"]) for k in key]
         kept = stored.join(keys, cond, "left_anti")
-        updates = kept.unionByName(updates.select(*stored.columns)).checkpoint()
+        updates = staged(kept.unionByName(updates.select(*stored.columns)), "merged")
     (updates.repartition(part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
 
@@ -141,7 +142,7 @@ def trend_cycle_stream(spark, landing, store, checkpoint, min_liq=0.0, max_files
     stream = _landed(spark, landing, schemas.CANDLE_RESPONSES, max_files_per_trigger)
 
     def apply(batch, epoch_id):
-        batch = batch.checkpoint()
+        batch = staged(batch, "batch")
         run_at = batch_run_instant(batch)
         if run_at is None:
             return
