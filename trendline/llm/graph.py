@@ -1,4 +1,8 @@
-"""Links between many rows: comparing the members of a bucket in blocks, and connected components."""
+"""Links between many rows: comparing the members of a bucket in blocks, and connected components.
+
+All joins here are merge joins. Either side may have a row for each row of the corpus, and a broadcast would gather
+them in Spark's driver; files of sorted ids are so small that Spark takes even millions of rows for a small table.
+"""
 
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ def comparison_blocks(keyed, key, member, value):
     """
     sizes = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     chunks = F.ceil(F.col("_n") / F.lit(BLOCK)).cast("int")
-    dealt = (keyed.join(sizes, key).withColumn("_chunks", chunks)
+    dealt = (keyed.join(sizes.hint("merge"), key).withColumn("_chunks", chunks)
              .withColumn("_own", F.pmod(F.xxhash64(member), F.col("_chunks")).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))))
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
@@ -39,10 +43,10 @@ def components(links):
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = (both.join(lowest, "a").where("b > a")
+        large = (both.join(lowest.hint("merge"), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct())
         parents = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(parents, "a")
+        small = (large.join(parents.hint("merge"), "a")
                  .select(F.explode(F.array(F.struct(F.col("a"), F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
                  .select("e.*").where("a <> b").distinct())

@@ -6,7 +6,8 @@ value (the covering radius). A fingerprint is replicated to every anchor within
 threshold, 1 + 1 = 2 bits: at most 16 anchors per half. The anchor nearest to one fingerprint of a pair
 is then also an anchor of the other, so comparing per anchor finds every pair.
 
-Equal fingerprints are merged before that, so thousands of copies cost one comparison.
+Equal fingerprints are merged before that, so thousands of copies cost one comparison. As in trendline.llm.graph, all
+joins are merge joins, so that no table of documents passes through Spark's driver.
 """
 
 import numpy as np
@@ -133,12 +134,12 @@ def groups(prints):
     blocks = comparison_blocks(replicas, "anchor", "print", "print")
     links = blocks.mapInArrow(_compare(MAX_BITS), "a long, b long").distinct()
     first = prints.select("print", F.struct("first", "print").alias("id"))
-    named = (links.join(first.select(F.col("print").alias("a"), F.col("id").alias("ida")), "a")
-             .join(first.select(F.col("print").alias("b"), F.col("id").alias("idb")), "b")
+    named = (links.join(first.select(F.col("print").alias("a"), F.col("id").alias("ida")).hint("merge"), "a")
+             .join(first.select(F.col("print").alias("b"), F.col("id").alias("idb")).hint("merge"), "b")
              .select(F.col("ida").alias("a"), F.col("idb").alias("b")))
     found = components(named).withColumnRenamed("node", "id")
     smallest = F.coalesce("component", "id")
-    return (first.join(found, "id", "left")
+    return (first.join(found.hint("merge"), "id", "left")
             .select("print", smallest["first"].alias("component"), smallest["print"].alias("kept")))
 
 
@@ -147,7 +148,7 @@ def _grouped(docs, shingle_words):
     printed = staged(docs.select("doc_id", fingerprint_column(shingle_words)("text").alias("print")), "fingerprints")
     prints = staged(printed.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("first")),
                     "distinct-fingerprints")
-    return printed.join(groups(prints), "print", "left")
+    return printed.join(groups(prints).hint("merge"), "print", "left")
 
 
 def keep_one_of_each_group(docs, shingle_words=SHINGLE_WORDS):
