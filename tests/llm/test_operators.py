@@ -63,6 +63,12 @@ def test_fingerprint_groups(spark):
     assert [got[v] for v in values] == parent
 
 
+def test_grouping_sends_no_table_through_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"text number {i % 7}") for i in range(20)], "doc_id long, text string")
+    for found in (simhash._grouped(docs, 3), simhash.keep_one_of_each_group(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_documents_pass_every_stage(spark, docs):
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {3, 4, 9}

@@ -160,12 +160,12 @@ def keep_one_of_each_group(docs, shingle_words=SHINGLE_WORDS):
     kept = staged(_grouped(docs, shingle_words).where("doc_id = component and print = kept")
                   .select("doc_id", "print").distinct(), "kept-documents")
     named = docs.where(docs["doc_id"].isNotNull())
-    stay = named.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    stay = named.join(kept.select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
     repeated = stay.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = stay.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    one = (stay.join(repeated, "doc_id", "left_semi")
+    single = stay.join(repeated.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    one = (stay.join(repeated.hint("merge"), "doc_id", "left_semi")
            .select(F.struct(*docs.columns).alias("row"), "doc_id", fingerprint_column(shingle_words)("text").alias("print"))
-           .join(kept, ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id", "print"]).select("row.*"))
+           .join(kept.hint("merge"), ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id", "print"]).select("row.*"))
     return single.unionByName(one).unionByName(docs.where(docs["doc_id"].isNull()))
 
 
