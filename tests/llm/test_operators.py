@@ -69,6 +69,12 @@ def test_grouping_sends_no_table_through_the_driver(spark):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_dropping_duplicates_reads_texts_in_python_once(spark):
+    docs = spark.createDataFrame([(i, f"text number {i % 7}") for i in range(20)], "doc_id long, text string")
+    plan = simhash.keep_one_of_each_group(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan          # fingerprints come from the staged rows
+
+
 def test_odd_documents_pass_every_stage(spark, docs):
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {3, 4, 9}

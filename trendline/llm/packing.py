@@ -27,13 +27,15 @@ from trendline.llm.tokens import WordEncoder, tokenizer_path
 CAPACITY = 2048
 END_ID = 0
 QUEUE_PARTS = 1024
+#: Python workers keep their encoder for later tasks, also those of other steps, which need the memory too.
+CACHED_WORDS = 400_000
 PIECES = [("doc_id", pa.int64()), ("row_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
           ("length", pa.int64()), ("ids_crc32", pa.int64())]
 
 
 @cache
 def _encoder(path):
-    return WordEncoder(path, keeps_space=True)
+    return WordEncoder(path, keeps_space=True, cached_words=CACHED_WORDS)
 
 
 def cut(n, capacity):

@@ -143,30 +143,32 @@ def groups(prints):
             .select("print", smallest["first"].alias("component"), smallest["print"].alias("kept")))
 
 
-def _grouped(docs, shingle_words):
-    """(doc_id, print, component, kept) per row of docs."""
-    printed = staged(docs.select("doc_id", fingerprint_column(shingle_words)("text").alias("print")), "fingerprints")
+def _with_groups(printed):
+    """(doc_id, print, component, kept) per row of printed (doc_id, print)."""
     prints = staged(printed.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("first")),
                     "distinct-fingerprints")
     return printed.join(groups(prints).hint("merge"), "print", "left")
 
 
+def _grouped(docs, shingle_words):
+    """(doc_id, print, component, kept) per row of docs."""
+    return _with_groups(staged(docs.select("doc_id", fingerprint_column(shingle_words)("text").alias("print")),
+                               "fingerprints"))
+
+
 def keep_one_of_each_group(docs, shingle_words=SHINGLE_WORDS):
     """The rows of docs that stay after near-duplicates go: one per group, the one with the smallest id.
 
     All columns are unchanged. Rows that share an id but not a group are different documents. Rows with a
-    null id always stay, as nothing can name them.
+    null id always stay, as nothing can name them. Rows are staged with their fingerprints, so texts are read
+    by Python once and shuffled once.
     """
-    kept = staged(_grouped(docs, shingle_words).where("doc_id = component and print = kept")
+    printed = staged(docs.select("doc_id", fingerprint_column(shingle_words)("text").alias("print"),
+                                 F.struct(*docs.columns).alias("row")), "fingerprints")
+    kept = staged(_with_groups(printed.select("doc_id", "print")).where("doc_id = component and print = kept")
                   .select("doc_id", "print").distinct(), "kept-documents")
-    named = docs.where(docs["doc_id"].isNotNull())
-    stay = named.join(kept.select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
-    repeated = stay.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = stay.join(repeated.hint("merge"), "doc_id", "left_anti").select(docs.columns)
-    one = (stay.join(repeated.hint("merge"), "doc_id", "left_semi")
-           .select(F.struct(*docs.columns).alias("row"), "doc_id", fingerprint_column(shingle_words)("text").alias("print"))
-           .join(kept.hint("merge"), ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id", "print"]).select("row.*"))
-    return single.unionByName(one).unionByName(docs.where(docs["doc_id"].isNull()))
+    one = printed.join(kept.hint("merge"), ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id", "print"])
+    return one.select("row.*").unionByName(printed.where("doc_id is null").select("row.*"))
 
 
 def document_fingerprints(spark, folder):

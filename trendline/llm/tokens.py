@@ -6,7 +6,7 @@ import string
 
 import numpy as np
 
-#: Words in each of a task's two caches: that in use and the one before it.
+#: Words in each of an encoder's two caches, unless told otherwise: that in use and the one before it.
 CACHED_WORDS = 1_000_000
 #: How byte-level vocabularies write a blank.
 BLANK = "Ġ"
@@ -27,12 +27,12 @@ class WordEncoder:
     Otherwise white space only separates words, and a text is cut at ASCII white space.
     """
 
-    def __init__(self, path, keeps_space):
+    def __init__(self, path, keeps_space, cached_words=None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"    # Spark runs one task per core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.keeps_space = keeps_space
+        self.keeps_space, self.cached_words = keeps_space, cached_words or CACHED_WORDS
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -82,7 +82,7 @@ class WordEncoder:
         """uint32 ids of the text."""
         if not text:
             return np.zeros(0, np.uint32)
-        if len(self.cache) > CACHED_WORDS:
+        if len(self.cache) > self.cached_words:
             self.cache, self.before = {}, self.cache
         if self.keeps_space:
             words = (INNER_SPACE.split if DOUBLE_SPACE.search(text) else lambda t: t.split(" "))(text)
