@@ -98,3 +98,15 @@ def test_insert_if_absent_first_write_wins(spark):
     again = M.insert_if_absent(once, b)
     assert sorted(once.collect()) == sorted(again.collect())
     assert {r.market_uid: r.dvol_24h for r in once.collect()} == {"m": 1.0, "n": 3.0}
+
+
+def test_arranged_ticks_are_merged_without_another_shuffle(spark):
+    day = F.to_date("ts").alias("tick_date")
+    stored = spark.createDataFrame([("a", T0, 0.1, 1.0, 1.0), ("b", T0, 0.2, 1.0, 1.0), ("b", T0, 0.2, 1.0, 1.0)],
+                                   schemas.PRICE_TICK).select(day, "*")
+    batch = candle_batch(spark, [(1, 10, 0, "a", 0, 0.5, None, 2.0), (1, 10, 1, "c", 0, 0.6, 1.0, 2.0)]).select(day, "*")
+    versions = M.tick_versions(stored, batch).repartitionByRange("tick_date", "market_uid", "ts")
+    merged = M.newest_ticks(versions)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning" not in plan and "Join" not in plan
+    assert sorted((r.market_uid, r.price) for r in merged.collect()) == [("a", 0.5), ("b", 0.2), ("b", 0.2), ("c", 0.6)]

@@ -9,6 +9,7 @@ redeliveries, which is what lets the same code serve batch and streaming
 ingest.
 """
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trendline import schemas
@@ -71,13 +72,29 @@ def merge_markets(stored, batch):
 
 def merge_ticks(stored, batch):
     """Last write wins per (market_uid, ts) for all three measures, NULLs included."""
+    return newest_ticks(tick_versions(stored, batch))
+
+
+def tick_versions(stored, batch):
+    """Stored and fetched ticks together; ``_new`` marks the fetched ones. Keeps a ``tick_date`` that both have."""
     cols = schemas.columns(schemas.PRICE_TICK)
-    s = with_tick_seq(stored).select(*cols, "_seq")
-    b = batch.select(*cols, feed_seq("response_id").alias("_seq"))
-    touched, rest = split_touched(s, b, ["market_uid", "ts"])
-    merged = touched.unionByName(b).groupBy("market_uid", "ts").agg(
-        F.max("_seq").alias("_seq"), *[F.max_by(c, "_seq").alias(c) for c in TICK_MEASURES])
-    return rest.unionByName(merged.select(*cols, "_seq"))
+    if "tick_date" in stored.columns and "tick_date" in batch.columns:
+        cols = ["tick_date", *cols]
+    s = with_tick_seq(stored).select(*cols, "_seq", F.lit(False).alias("_new"))
+    return s.unionByName(batch.select(*cols, feed_seq("response_id").alias("_seq"), F.lit(True).alias("_new")))
+
+
+def newest_ticks(versions):
+    """The version of the greatest sequence per key, of all keys that have a fetched one; other rows stay as they are.
+
+    A window, not a join against the batch's keys: rows already arranged by (date, market, time) are
+    neither shuffled nor sorted again, however large the batch.
+    """
+    key = [c for c in ("tick_date", "market_uid", "ts") if c in versions.columns]
+    same = Window.partitionBy(*key)
+    return (versions.withColumn("_place", F.row_number().over(same.orderBy(F.desc("_seq"))))
+            .withColumn("_fetched", F.max("_new").over(same))
+            .where((F.col("_place") == 1) | ~F.col("_fetched")).drop("_place", "_fetched", "_new"))
 
 
 def merge_scores(stored, batch):

@@ -270,12 +270,21 @@ class TableStore:
         part, tcol = PARTITIONED[name]
         return df.withColumn(part, utc_date(F.col(tcol)))
 
-    def overwrite_partitions(self, name, df, num_partitions=None, whole_table=False):
+    def arranged(self, name, df, num_partitions=None):
+        """df in ranges of its partitions and the order within them: a large date is split between markets.
+
+        Without a fixed number of ranges, AQE joins small neighbouring ones.
+        """
+        folders = [PARTITIONED[name][0], "run"] if name in BY_RUN else [PARTITIONED[name][0]]
+        return df.repartitionByRange(*([num_partitions] if num_partitions else []), *folders, *SORT_WITHIN[name])
+
+    def overwrite_partitions(self, name, df, num_partitions=None, whole_table=False, keys=None):
         """Replace exactly the partitions present in df (others untouched). Runs go in bulk unless df has ``run``.
 
         With ``whole_table`` every earlier partition is replaced (a full rebuild).
         df must not be lazily reading the same partitions; callers pass a
-        checkpointed or independent DataFrame.
+        checkpointed or independent DataFrame. The exception are rows that come ``arranged``, with ``keys``
+        naming exactly their partitions: they are read once, and old files go when all new ones are written.
         """
         part = PARTITIONED[name][0]
         if part not in df.columns:
@@ -283,14 +292,12 @@ class TableStore:
         if name in BY_RUN and "run" not in df.columns:
             df = df.withColumn("run", F.lit(0).cast("long"))
         removed = self.removed(name)
-        again = removed if whole_table or not removed else {
+        again = removed if whole_table or not removed else removed & set(keys) if keys is not None else {
             r[0] for r in df.select(self.partition_key(name).alias("key")).where(F.col("key").isin(sorted(removed)))
             .distinct().collect()}
         folders = [part, "run"] if name in BY_RUN else [part]
         order = [*folders, *SORT_WITHIN[name]]
-        # Ranges of (date, market, time): a large date is split between markets. Without a fixed number,
-        # AQE joins small neighbouring ranges.
-        spread = df.repartitionByRange(*([num_partitions] if num_partitions else []), *order)
+        spread = df if keys is not None else self.arranged(name, df, num_partitions)
         (spread.sortWithinPartitions(*order)
            .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole_table else "dynamic")
            .option("compression", "zstd").partitionBy(*folders).parquet(self.path(name)))
