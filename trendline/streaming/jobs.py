@@ -6,9 +6,9 @@ arrival order, redeliveries and a batch replayed after a crash all leave
 the same tables. No watermark is set: late candles, weeks old, are merged
 like any other.
 
-The newest-tick and daily-category streams keep aggregation state per key
-(market, or day and market) and, in update mode, merge only the keys a
-micro-batch changed into their stored tables.
+The newest-tick stream keeps its state per market in its stored table alone. The
+daily-category stream keeps aggregation state per day and market and, in update
+mode, merges only the keys a micro-batch changed into its stored table.
 """
 
 from pyspark.sql import functions as F
@@ -80,19 +80,36 @@ def _merge_keyed(store, name, updates, key, part_col):
      .partitionBy(part_col).parquet(path))
 
 
+def _touched(store, name, updates, part_col):
+    """Stored rows of the partitions that updates has rows for."""
+    parts = [r[0] for r in updates.select(part_col).distinct().collect()]
+    if not store.exists(name):
+        return updates.limit(0)
+    return store.spark.read.schema(updates.schema).parquet(store.path(name)).where(F.col(part_col).isin(parts))
+
+
+def _replace_partitions(store, name, rows, part_col):
+    """Write whole partitions. rows may read the old ones, which go when all new files are written."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).parquet(store.path(name)))
+
+
 def latest_tick_stream(spark, landing, store, checkpoint, max_files_per_trigger=None, available_now=True,
                        processing_time="5 minutes"):
     """Newest tick per market kept current; an older tick arriving late never replaces a newer one."""
     ticks = _landed(spark, landing, schemas.PRICE_TICK, max_files_per_trigger)
-    latest = ticks.groupBy("market_uid").agg(
-        F.max("ts").alias("ts"), *[F.max_by(m, "ts").alias(m) for m in ("price", "volume_24h", "liquidity")])
+    bucket = F.pmod(F.xxhash64("market_uid"), F.lit(LATEST_BUCKETS)).cast("int").alias("bucket")
+
+    def newest(rows):
+        return rows.groupBy("bucket", "market_uid").agg(
+            F.max("ts").alias("ts"), *[F.max_by(m, "ts").alias(m) for m in ("price", "volume_24h", "liquidity")])
 
     def apply(batch, epoch_id):
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("market_uid"), F.lit(LATEST_BUCKETS)))
-        _merge_keyed(store, "latest_tick", rows, ["market_uid"], "bucket")
+        updates = staged(newest(batch.select("*", bucket)), "updates")
+        rows = _touched(store, "latest_tick", updates, "bucket").unionByName(updates)
+        _replace_partitions(store, "latest_tick", newest(rows.repartition("bucket")), "bucket")
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now,
-                processing_time)
+    return _run(ticks.writeStream.foreachBatch(apply), checkpoint, available_now, processing_time)
 
 
 def read_latest_tick(store):
