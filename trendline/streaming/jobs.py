@@ -6,11 +6,14 @@ arrival order, redeliveries and a batch replayed after a crash all leave
 the same tables. No watermark is set: late candles, weeks old, are merged
 like any other.
 
-The newest-tick stream keeps its state per market in its stored table alone. The
-daily-category stream keeps aggregation state per day and market and, in update
-mode, merges only the keys a micro-batch changed into its stored table.
+The newest-tick and daily-category streams keep their state per key (market,
+or day and market) in their stored tables alone: a micro-batch is aggregated
+by itself and merged into the partitions it touches. No executor has to hold
+the state of all keys, and a stream costs no more for partitions without news.
 """
 
+import json
+
 from pyspark.sql import functions as F
 
 from trendline import schemas
@@ -63,23 +66,6 @@ def candle_ingest_stream(spark, landing, store, checkpoint, max_files_per_trigge
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now, processing_time)
 
 
-def _merge_keyed(store, name, updates, key, part_col):
-    """Replace the rows of updated keys inside the partitions the updates touch."""
-    path = store.path(name)
-    updates = staged(updates, "updates")
-    parts = [r[0] for r in updates.select(part_col).distinct().collect()]
-    if not parts:
-        return
-    if store.exists(name):
-        stored = store.spark.read.parquet(path).where(F.col(part_col).isin(parts))
-        keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
-        cond = [stored[k].eqNullSafe(keys[f"_u_{k}"]) for k in key]
-        kept = stored.join(keys, cond, "left_anti")
-        updates = staged(kept.unionByName(updates.select(*stored.columns)), "merged")
-    (updates.repartition(part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(path))
-
-
 def _touched(store, name, updates, part_col):
     """Stored rows of the partitions that updates has rows for."""
     parts = [r[0] for r in updates.select(part_col).distinct().collect()]
@@ -120,18 +106,36 @@ def category_daily_stream(spark, landing, store, checkpoint, max_files_per_trigg
                           processing_time="30 minutes"):
     """Sums and counts of a stream of score rows per day and market; late rows update old days.
 
+    A day and market has up to two stored rows: its last micro-batch, and all before it together. A batch
+    that is repeated after a crash replaces its own row, so nothing counts twice. Sums that another
+    checkpoint left are replaced where this one has rows.
+
     Categories are left to ``read_category_daily``, so a market that changes category takes its past along.
     """
     scores = _landed(spark, landing, schemas.TREND_SCORE, max_files_per_trigger)
-    sums = scores.groupBy(utc_day_start(F.col("run_at")).alias("day"), "market_uid").agg(
-        *[f(m).alias(f"{name}_{m}") for m in AVERAGED for name, f in (("sum", F.sum), ("count", F.count))])
+    name, key = "score_sums_live", ["day_date", "day", "market_uid"]
+    sums = {f"{total}_{m}": f for m in AVERAGED for total, f in (("sum", F.sum), ("count", F.count))}
 
     def apply(batch, epoch_id):
-        rows = batch.withColumn("day_date", utc_date(F.col("day")))
-        _merge_keyed(store, "score_sums_live", rows, ["day", "market_uid"], "day_date")
-
-    return _run(sums.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now,
-                processing_time)
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        day = utc_day_start(F.col("run_at"))
+        updates = staged(
+            batch.select("market_uid", *AVERAGED, day.alias("day"), utc_date(day).alias("day_date")).groupBy(*key)
+            .agg(*[f(c.split("_", 1)[1]).alias(c) for c, f in sums.items()])
+            .withColumns({"stream": F.lit(stream), "batch": F.lit(int(epoch_id)).cast("long")}), "updates")
+        stored = _touched(store, name, updates, "day_date")
+        own = F.col("stream") == stream
+        rows = stored.where(own & (F.col("batch") != epoch_id)).withColumn("batch", F.lit(-1).cast("long"))
+        others = stored.where(~own)
+        if not others.isEmpty():
+            fresh = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
+            rows = rows.unionByName(others.join(
+                fresh, [others[k].eqNullSafe(fresh[f"_u_{k}"]) for k in key], "left_anti"))
+        merged = rows.unionByName(updates).repartition("day_date").groupBy(*key, "stream", "batch").agg(
+            *[F.sum(c).alias(c) for c in sums])
+        _replace_partitions(store, name, merged, "day_date")
+
+    return _run(scores.writeStream.foreachBatch(apply), checkpoint, available_now, processing_time)
 
 
 def read_category_daily(store, market):
