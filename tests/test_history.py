@@ -5,6 +5,7 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows_match
 from trendline import schemas
@@ -132,3 +133,17 @@ def test_first_cutoff(spark, hours):
     df = spark.createDataFrame([(t,) for t in times], "ts timestamp")
     got = df.select("ts", replay.first_cutoff(df.ts, cutoffs).alias("n")).collect()
     assert all(r.n == sum(c < r.ts for c in cutoffs) for r in got)
+
+
+def test_views_of_ticks_are_looked_up_in_one_pass(spark):
+    day = [hour(24 * d) for d in range(3)]
+    ticks = spark.createDataFrame(
+        [("a", day[0], 0.1, 0, False), ("a", day[0], 0.2, 1, True), ("a", day[1], 0.3, 1, True), ("b", day[2], 0.4, 0, False)],
+        "market_uid string, ts timestamp, price double, _seq int, fetched boolean").selectExpr(
+        "*", "1D volume_24h", "null::double liquidity")
+    instants = spark.createDataFrame([(m, d) for m in "ab" for d in day], "market_uid string, at timestamp")
+    got = asof.latest_at(ticks, instants, {"old": ~ticks.fetched, "new": F.lit(True)})
+    rows = {(r.market_uid, r["at"].day): (r.old and r.old.price, r.new and r.new.price) for r in got.collect()}
+    assert rows == {("a", 1): (0.1, 0.2), ("a", 2): (0.1, 0.3), ("a", 3): (0.1, 0.3),
+                    ("b", 1): (None, None), ("b", 2): (None, None), ("b", 3): (0.4, 0.4)}
+    assert got.select("old.*").columns == list(asof.TICK)
