@@ -82,3 +82,30 @@ def test_empty_table(spark):
     model = language_model.fit(empty)
     assert language_model.score(empty, model).count() == 0
     assert language_model.score(spark.createDataFrame([(None, "a b")], "doc_id long, text string"), model).count() == 1
+
+
+def test_groups_of_pairs_do_not_change_scores_and_finished_steps_leave_no_files(spark, texts, monkeypatch):
+    from pathlib import Path
+
+    from trendline.session import shared_root
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(shared_root(spark).removeprefix("file:")) / "trendline"
+
+    def scores():
+        before = set(folder.glob("*"))
+        model = language_model.fit(table)
+        rows = sorted(language_model.score(table, model).collect())
+        return model.groups.count, rows, {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before}
+
+    whole, rows, left = scores()
+    assert left == {"word-probabilities", "model-0", "model-1", "scores-0", "scores-1"}
+    monkeypatch.setattr(language_model, "TOKENS_A_GROUP", 25)        # splits the pairs of frequent contexts
+    groups, same, _ = scores()
+    assert whole == 1 and groups > 10
+    for a, b in zip(rows, same, strict=True):
+        assert a[:3] == b[:3] and list(a[3:]) == pytest.approx(list(b[3:]))
+
+
+def test_order_of_hashes_that_differ_in_their_last_bits():
+    values = np.array([7, 3, 1 << 63, 5, 3, 0], np.uint64)
+    assert values[language_model._order(values)].tolist() == sorted(values.tolist())
